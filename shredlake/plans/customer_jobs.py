@@ -18,6 +18,7 @@ from shredlake.functions import json as J
 from shredlake.functions.text import cut, match_key, pad_fixed, stored_length
 from shredlake.plans import customer_load as L
 from shredlake.plans import documents as D
+from shredlake.plans import reports as R
 from shredlake.plans import store
 from shredlake.plans.table_checks import constraint_violations
 from shredlake.sources.tables import read_table
@@ -150,6 +151,8 @@ def run_load(
     load_ts: dt.datetime,
     stored: dict[str, DataFrame] | None = None,
     record: dict | None = None,
+    key: str = "doc_row_id",
+    stop_after: int | None = None,
 ) -> dict[str, DataFrame]:
     """Load the accepted documents into the ten tables, validate them, and write them together.
 
@@ -157,14 +160,14 @@ def run_load(
     tables and their commit record.  Returns the written tables.
     """
     spark = judged.sparkSession
-    D.quarantine(judged).write.parquet(f"{out_folder}/quarantine")
+    D.quarantine(judged, key).write.parquet(f"{out_folder}/quarantine")
     docs = D.accepted(judged)
-    D.staging_rows(docs).write.parquet(f"{out_folder}/staging")
+    D.staging_rows(docs, key).write.parquet(f"{out_folder}/staging")
     tables = L.load_all(docs, stored, load_ts)
     violations = [(r.table_name, r.check_name, int(r.violations)) for r in constraint_violations(tables).collect()]
     if violations:
         raise ConstraintViolation(violations)
-    store.write_tables(tables, f"{out_folder}/tables", record)
+    store.write_tables(tables, f"{out_folder}/tables", record, stop_after)
     return store.read_tables(spark, f"{out_folder}/tables", L.TABLES)
 
 
@@ -349,3 +352,78 @@ def flatten_phone_periods(spark: SparkSession, folder: str) -> DataFrame:
         J.to_date_strict(F.col("from_raw")).alias("from_date"),
         J.to_date_strict(F.col("to_raw")).alias("to_date"),
     )
+
+
+# ---- deliveries, accounts and reports ----
+
+
+def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return R.duplicate_deliveries(read_table(spark, folder, "customer_docs"))
+
+
+def account_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """Stable account ids, written so that later runs extend the registry without renumbering."""
+    registry = R.register_accounts(D.deliveries(read_table(spark, folder, "customer_docs")))
+    out = new_folder(spark, "accounts")
+    registry.write.parquet(out)
+    return spark.read.parquet(out).select("account_ref", "account_id", "first_seen", "last_seen", "documents", "batches")
+
+
+def repeated_document_content(spark: SparkSession, folder: str) -> DataFrame:
+    return R.repeated_document_content(parsed_of(spark, folder))
+
+
+def late_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return R.late_documents(D.deliveries(read_table(spark, folder, "customer_docs")))
+
+
+def account_history_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return R.account_history_changes(accepted_of(spark, folder))
+
+
+def address_county_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return R.address_county_conflicts(accepted_of(spark, folder))
+
+
+def person_profile_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return R.person_profile_summary(normalized_tables(spark, folder))
+
+
+def current_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    return R.current_addresses(normalized_tables(spark, folder))
+
+
+def shared_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    return R.shared_addresses(normalized_tables(spark, folder))
+
+
+def shared_note_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return R.note_usage(normalized_tables(spark, folder))
+
+
+def frequent_note_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return R.frequent_note_texts(normalized_tables(spark, folder))
+
+
+def email_domain_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return R.email_domain_counts(normalized_tables(spark, folder))
+
+
+def cards_valid_on_date(spark: SparkSession, folder: str) -> DataFrame:
+    return R.cards_valid_on_date(normalized_tables(spark, folder))
+
+
+def phone_period_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    return R.phone_period_overlaps(normalized_tables(spark, folder))
+
+
+def approx_distinct_persons_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    return R.approx_distinct_persons_by_county(normalized_tables(spark, folder))
+
+
+def note_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return R.note_length_quantiles(accepted_of(spark, folder))
+
+
+def person_json_export(spark: SparkSession, folder: str) -> DataFrame:
+    return R.person_json_export(normalized_tables(spark, folder))

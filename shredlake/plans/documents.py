@@ -207,9 +207,10 @@ def judge(typed: DataFrame) -> DataFrame:
     return typed.withColumn("reason", rejection_reason())
 
 
-def quarantine(judged: DataFrame) -> DataFrame:
-    """Rejected documents with their reason, one row per doc_row_id."""
-    return judged.where(F.col("reason").isNotNull()).select("doc_row_id", "file_name", "position", "reason")
+def quarantine(judged: DataFrame, key: str = "doc_row_id") -> DataFrame:
+    """Rejected documents with their reason, one row per document."""
+    cols = [c for c in dict.fromkeys([*key.split(","), "file_name", "position"])]
+    return judged.where(F.col("reason").isNotNull()).select(*cols, "reason")
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -221,12 +222,14 @@ def parsed_objects(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("v").isNotNull())
 
 
-def staging_rows(docs: DataFrame) -> DataFrame:
-    """The staging table: one row per document with its nested parts as JSON fragments."""
+def staging_rows(docs: DataFrame, key: str = "doc_row_id") -> DataFrame:
+    """The staging table: one row per document with its nested parts as JSON fragments.
+
+    ``key`` names the delivery column(s) kept beside document_id (comma-separated).
+    """
     v = F.col("v")
     return docs.select(
-        "document_id",
-        "doc_row_id",
+        *dict.fromkeys(["document_id", *key.split(",")]),
         cut(F.col("full_name_value"), FULL_NAME_WIDTH).alias("full_name"),
         J.fragment(J.get(v, "Name")).alias("name_json"),
         *[J.fragment(J.get(v, key)).alias(col) for key, col in ARRAY_COLUMNS.items()],

@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+
+Each entry reads the input tables as views named after them and returns the rows the
+query of the same name must return.  Tests compare the Spark jobs with these statements.
+"""
+
+REFERENCE_SQL: dict[str, str] = {}

@@ -17,10 +17,20 @@ from pyspark.sql import types as T
 COMMIT = "_commit"
 
 
-def write_tables(tables: dict[str, DataFrame], folder: str, record: dict | None = None) -> str:
-    """Write every table under ``folder``, then the commit record; returns the folder."""
+class LoadStopped(RuntimeError):
+    """Raised by a deliberately stopped write, leaving an uncommitted folder behind."""
+
+
+def write_tables(tables: dict[str, DataFrame], folder: str, record: dict | None = None, stop_after: int | None = None) -> str:
+    """Write every table under ``folder``, then the commit record; returns the folder.
+
+    ``stop_after`` stops the write after that many tables, before the commit record, the way
+    a lost driver would; it exists to prove that readers never see such a folder.
+    """
     spark = next(iter(tables.values())).sparkSession
-    for name, df in tables.items():
+    for i, (name, df) in enumerate(tables.items()):
+        if stop_after is not None and i == stop_after:
+            raise LoadStopped(f"stopped after {i} tables in {folder}")
         df.write.mode("errorifexists").parquet(f"{folder}/{name}")
     payload = json.dumps({"folder": folder, **(record or {})})
     spark.createDataFrame([(payload,)], T.StructType([T.StructField("value", T.StringType())])).coalesce(1).write.mode(
@@ -43,10 +53,10 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
         return False
 
 
-def commit_records(spark: SparkSession, root: str) -> list[dict]:
-    """Commit records of every committed folder directly under ``root`` (one per commit)."""
+def commit_records(spark: SparkSession, pattern: str) -> list[dict]:
+    """Commit records of every committed folder matching the glob ``pattern`` (one per commit)."""
     try:
-        rows = spark.read.text(f"{root}/*/{COMMIT}").collect()
+        rows = spark.read.text(f"{pattern}/{COMMIT}").collect()
     except AnalysisException:
         return []
     return [json.loads(r.value) for r in rows]
