@@ -89,7 +89,7 @@ def stage_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_persons(spark: SparkSession, folder: str) -> DataFrame:
-    return L.load_persons(accepted_of(spark, folder), None, LOAD_TS)
+    return L.load_persons(accepted_of(spark, folder), None, LOAD_TS).drop(L.BATCH)
 
 
 def _notes(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +111,7 @@ def unlinked_notes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_address_types(spark: SparkSession, folder: str) -> DataFrame:
-    return L.load_address_types(accepted_of(spark, folder), None, LOAD_TS)
+    return L.load_address_types(accepted_of(spark, folder), None, LOAD_TS).drop(L.BATCH)
 
 
 def _addresses(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,27 +119,27 @@ def _addresses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    return _addresses(spark, folder)
+    return _addresses(spark, folder).drop(L.BATCH)
 
 
 def load_abodes(spark: SparkSession, folder: str) -> DataFrame:
-    return L.load_abodes(accepted_of(spark, folder), _addresses(spark, folder), None, LOAD_TS)
+    return L.load_abodes(accepted_of(spark, folder), _addresses(spark, folder), None, LOAD_TS).drop(L.BATCH)
 
 
 def load_cards(spark: SparkSession, folder: str) -> DataFrame:
-    return L.load_cards(accepted_of(spark, folder), None, LOAD_TS)
+    return L.load_cards(accepted_of(spark, folder), None, LOAD_TS).drop(L.BATCH)
 
 
 def load_emails(spark: SparkSession, folder: str) -> DataFrame:
-    return L.load_emails(accepted_of(spark, folder), None, LOAD_TS)
+    return L.load_emails(accepted_of(spark, folder), None, LOAD_TS).drop(L.BATCH)
 
 
 def load_phone_types(spark: SparkSession, folder: str) -> DataFrame:
-    return L.load_phone_types(accepted_of(spark, folder), None, LOAD_TS)
+    return L.load_phone_types(accepted_of(spark, folder), None, LOAD_TS).drop(L.BATCH)
 
 
 def load_phones(spark: SparkSession, folder: str) -> DataFrame:
-    return L.load_phones(accepted_of(spark, folder), None, LOAD_TS)
+    return L.load_phones(accepted_of(spark, folder), None, LOAD_TS).drop(L.BATCH)
 
 
 # ---- the whole load ----

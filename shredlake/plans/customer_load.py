@@ -4,6 +4,12 @@ Each ``load_*`` function takes the accepted typed documents, the table as stored
 when empty) and a load time, and returns only the rows to insert.  Stored rows are never
 changed; new ids continue after the largest stored id.  Matching against stored rows is a
 left anti-join on a spelling-insensitive key, so rerunning a load inserts nothing.
+
+Documents may carry a load batch number in column ``_b``.  All batches are then loaded in
+one pass with the effect of loading them one after another: a shared key (note start,
+type, address) is stored by the first batch that brings it, bridge rows join the entity
+rows stored up to their own batch, and ids are numbered in (batch, row order), so they
+continue from batch to batch.  New rows keep ``_b`` so each batch can be committed on its own.
 """
 
 from __future__ import annotations
@@ -34,9 +40,24 @@ COLUMNS = {
     "Phone": ["phone_id", "person_id", "type_of_phone", "dialling_number", "start_date", "end_date", "modified_date"],
 }
 
+# Types of each stored table's columns.
+SCHEMAS = {
+    "Person": "person_id bigint, title string, first_name string, middle_name string, last_name string, suffix string, full_name string, modified_date timestamp_ntz",
+    "Note": "note_id bigint, note string, note_start string, insertion_date timestamp_ntz, modified_date timestamp_ntz",
+    "NotePerson": "note_customer_id bigint, person_id bigint, note_id bigint, insertion_date timestamp_ntz, modified_date timestamp_ntz",
+    "AddressType": "type_of_address string, modified_date timestamp_ntz",
+    "Address": "address_id bigint, full_address string, county string, address_line1 string, address_line2 string, city string, post_code string, modified_date timestamp_ntz",
+    "Abode": "abode_id bigint, person_id bigint, address_id bigint, type_of_address string, start_date timestamp_ntz, end_date timestamp_ntz, modified_date timestamp_ntz",
+    "CreditCard": "credit_card_id bigint, person_id bigint, card_number string, valid_from date, valid_to date, cvc string, modified_date timestamp_ntz",
+    "EmailAddress": "email_id bigint, person_id bigint, email_address string, start_date date, end_date date, modified_date timestamp_ntz",
+    "PhoneType": "type_of_phone string, modified_date timestamp_ntz",
+    "Phone": "phone_id bigint, person_id bigint, type_of_phone string, dialling_number string, start_date timestamp_ntz, end_date timestamp_ntz, modified_date timestamp_ntz",
+}
+
 
-def _ts(load_ts: dt.datetime) -> Column:
-    return F.lit(load_ts).cast("timestamp_ntz")
+def _ts(load_ts: dt.datetime | Column) -> Column:
+    """The load time: one value, or an expression of the batch column for per-batch times."""
+    return load_ts if isinstance(load_ts, Column) else F.lit(load_ts).cast("timestamp_ntz")
 
 
 def _anti(rows: DataFrame, stored: DataFrame | None, keys: dict[str, Column], null_safe: bool = False) -> DataFrame:
@@ -55,8 +76,20 @@ def _anti(rows: DataFrame, stored: DataFrame | None, keys: dict[str, Column], nu
     return tagged.join(right, cond, "left_anti").drop(*[f"_r_{name}" for name in keys])
 
 
+BATCH = "_b"
+
+
+def with_batch(docs: DataFrame) -> DataFrame:
+    """Documents with a load batch column; a single load is batch 0."""
+    return docs if BATCH in docs.columns else docs.withColumn(BATCH, F.lit(0))
+
+
 def _number(rows: DataFrame, stored: DataFrame | None, id_col: str, order_by: list[str]) -> DataFrame:
-    return assign_ids(rows, order_by, id_col, start_after=max_id(stored, id_col))
+    return assign_ids(rows, [BATCH, *order_by], id_col, start_after=max_id(stored, id_col))
+
+
+def _out(new: DataFrame, table: str) -> DataFrame:
+    return new.select(*COLUMNS[table], BATCH)
 
 
 def _union(stored: DataFrame | None, new: DataFrame, table: str) -> DataFrame:
@@ -77,16 +110,17 @@ def person_rows(docs: DataFrame) -> DataFrame:
         "last_name": cut(name["Last Name"], D.NAME_WIDTHS["Last Name"]),
         "suffix": cut(name["Suffix"], D.NAME_WIDTHS["Suffix"]),
     }
-    return docs.select(
+    return with_batch(docs).select(
         F.col("document_id").alias("person_id"),
         *[c.alias(n) for n, c in parts.items()],
+        BATCH,
     ).withColumn("full_name", F.concat_ws(" ", "title", "first_name", "middle_name", "last_name", "suffix"))
 
 
-def load_persons(docs: DataFrame, stored: DataFrame | None, load_ts: dt.datetime) -> DataFrame:
+def load_persons(docs: DataFrame, stored: DataFrame | None, load_ts: dt.datetime | Column) -> DataFrame:
     """New Person rows: unseen person ids only, with the computed full name."""
     rows = person_rows(docs).withColumn("modified_date", _ts(load_ts))
-    return _anti(rows, stored, {"person_id": F.col("person_id")}).select(*COLUMNS["Person"])
+    return _out(_anti(rows, stored, {"person_id": F.col("person_id")}), "Person")
 
 
 # ---- Note and NotePerson ----
@@ -94,18 +128,26 @@ def load_persons(docs: DataFrame, stored: DataFrame | None, load_ts: dt.datetime
 
 def note_items(docs: DataFrame) -> DataFrame:
     """Note elements with a text: (person_id, text)."""
-    return D.note_elements(docs).where(F.col("text").isNotNull()).select(F.col("document_id").alias("person_id"), "text")
+    docs = with_batch(docs)
+    notes = docs.select("document_id", BATCH, F.inline("notes")).where(F.col("obj").isNotNull() & F.col("obj.Text").isNotNull())
+    return notes.select(F.col("document_id").alias("person_id"), F.col("obj.Text").alias("text"), BATCH)
+
 
+def load_notes(docs: DataFrame, stored: DataFrame | None, load_ts: dt.datetime | Column) -> DataFrame:
+    """New Note rows: one per distinct text whose first 850 characters match no stored note.
 
-def load_notes(docs: DataFrame, stored: DataFrame | None, load_ts: dt.datetime) -> DataFrame:
-    """New Note rows: one per distinct text whose first 850 characters match no stored note."""
-    texts = note_items(docs).groupBy(match_key("text").alias("_k")).agg(F.min("text").alias("note"))
+    Texts are candidates per batch; of the candidates sharing a start, the earliest batch's
+    binary-smallest text is stored.
+    """
+    texts = note_items(docs).groupBy(BATCH, match_key("text").alias("_k")).agg(F.min("text").alias("note"))
     texts = texts.withColumn("note_start", cut("note", D.NOTE_START_WIDTH)).withColumn("_sk", match_key("note_start"))
-    texts = _anti(texts, stored, {"_sk": match_key("note_start")}) if stored is not None else texts
-    candidates = texts.groupBy("_sk").agg(F.min("note").alias("note")).withColumn("note_start", cut("note", D.NOTE_START_WIDTH))
+    texts = _anti(texts, stored, {"_sk": match_key("note_start")})
+    chosen = texts.groupBy("_sk").agg(F.min(F.struct(BATCH, "note")).alias("_c")).select("_c.*")
     ts = _ts(load_ts)
-    rows = candidates.select("note", "note_start", ts.alias("insertion_date"), ts.alias("modified_date"))
-    return _number(rows, stored, "note_id", ["note"]).select(*COLUMNS["Note"])
+    rows = chosen.select(
+        "note", cut("note", D.NOTE_START_WIDTH).alias("note_start"), ts.alias("insertion_date"), ts.alias("modified_date"), BATCH
+    )
+    return _out(_number(rows, stored, "note_id", ["note"]), "Note")
 
 
 def note_matches(docs: DataFrame, notes: DataFrame) -> DataFrame:
@@ -113,18 +155,18 @@ def note_matches(docs: DataFrame, notes: DataFrame) -> DataFrame:
 
     Rows with a NULL ``note_id`` found no stored note of that text.
     """
-    items = note_items(docs).groupBy("person_id", match_key("text").alias("_k")).agg(F.min("text").alias("text"))
+    items = note_items(docs).groupBy("person_id", BATCH, match_key("text").alias("_k")).agg(F.min("text").alias("text"))
     stored = notes.select(match_key("note").alias("_k"), "note_id")
     return items.join(stored, "_k", "left")
 
 
-def load_note_links(docs: DataFrame, notes: DataFrame, stored: DataFrame | None, load_ts: dt.datetime) -> DataFrame:
+def load_note_links(docs: DataFrame, notes: DataFrame, stored: DataFrame | None, load_ts: dt.datetime | Column) -> DataFrame:
     """New NotePerson rows: distinct (person, note) pairs not yet linked."""
-    pairs = note_matches(docs, notes).where(F.col("note_id").isNotNull()).select("person_id", "note_id").distinct()
+    pairs = note_matches(docs, notes).where(F.col("note_id").isNotNull()).groupBy("person_id", "note_id").agg(F.min(BATCH).alias(BATCH))
     pairs = _anti(pairs, stored, {"person_id": F.col("person_id"), "note_id": F.col("note_id")})
     ts = _ts(load_ts)
-    rows = pairs.select("person_id", "note_id", ts.alias("insertion_date"), ts.alias("modified_date"))
-    return _number(rows, stored, "note_customer_id", ["person_id", "note_id"]).select(*COLUMNS["NotePerson"])
+    rows = pairs.select("person_id", "note_id", ts.alias("insertion_date"), ts.alias("modified_date"), BATCH)
+    return _out(_number(rows, stored, "note_customer_id", ["person_id", "note_id"]), "NotePerson")
 
 
 def unlinked_notes(docs: DataFrame, notes: DataFrame) -> DataFrame:
@@ -143,8 +185,9 @@ def unlinked_notes(docs: DataFrame, notes: DataFrame) -> DataFrame:
 
 def address_items(docs: DataFrame) -> DataFrame:
     """Dated address items, one per entry, with the cut values the loads store."""
-    items = D.dated_address_items(docs)
+    items = D.dated_address_items(with_batch(docs), keep=[BATCH])
     return items.select(
+        BATCH,
         F.col("document_id").alias("person_id"),
         "address_index",
         "entry_index",
@@ -156,23 +199,27 @@ def address_items(docs: DataFrame) -> DataFrame:
     )
 
 
-def load_address_types(docs: DataFrame, stored: DataFrame | None, load_ts: dt.datetime) -> DataFrame:
+def load_address_types(docs: DataFrame, stored: DataFrame | None, load_ts: dt.datetime | Column) -> DataFrame:
     """New AddressType rows: distinct types of dated addresses, binary-smallest spelling."""
-    types = D.dated_addresses(docs).select(cut("type", D.ADDRESS_TYPE_WIDTH).alias("t")).where(F.col("t").isNotNull())
-    distinct = types.groupBy(match_key("t").alias("_k")).agg(F.min("t").alias("type_of_address"))
+    types = D.dated_addresses(with_batch(docs), keep=[BATCH]).select(BATCH, cut("type", D.ADDRESS_TYPE_WIDTH).alias("t"))
+    distinct = types.where(F.col("t").isNotNull()).groupBy(match_key("t").alias("_k")).agg(F.min(F.struct(BATCH, "t")).alias("_c"))
+    distinct = distinct.select("_k", F.col("_c.t").alias("type_of_address"), F.col(f"_c.{BATCH}").alias(BATCH))
     new = _anti(distinct, stored, {"_k": match_key("type_of_address")})
-    return new.select("type_of_address", _ts(load_ts).alias("modified_date"))
+    return _out(new.withColumn("modified_date", _ts(load_ts)), "AddressType")
 
 
-def load_addresses(docs: DataFrame, stored: DataFrame | None, load_ts: dt.datetime) -> DataFrame:
+def load_addresses(docs: DataFrame, stored: DataFrame | None, load_ts: dt.datetime | Column) -> DataFrame:
     """New Address rows: distinct (full address, county) pairs whose full address is not stored."""
-    pairs = D.dated_addresses(docs).select(
-        cut("full_address", D.FULL_ADDRESS_WIDTH).alias("full_address"), F.col("county")
+    pairs = D.dated_addresses(with_batch(docs), keep=[BATCH]).select(
+        BATCH, cut("full_address", D.FULL_ADDRESS_WIDTH).alias("full_address"), F.col("county")
     )
-    distinct = pairs.groupBy(match_key("full_address").alias("_k"), match_key("county").alias("_c")).agg(
+    distinct = pairs.groupBy(BATCH, match_key("full_address").alias("_k"), match_key("county").alias("_c")).agg(
         F.min("full_address").alias("full_address"), F.min("county").alias("county")
     )
     new = _anti(distinct, stored, {"_k": match_key("full_address")})
+    # An address is stored by the first batch that brings it, with every county it has there.
+    first = new.groupBy("_k").agg(F.min(BATCH).alias("_first"))
+    new = new.join(first, "_k").where(F.col(BATCH) == F.col("_first"))
     empty = F.lit(None).cast("string")
     rows = new.select(
         "full_address",
@@ -182,28 +229,30 @@ def load_addresses(docs: DataFrame, stored: DataFrame | None, load_ts: dt.dateti
         empty.alias("city"),
         empty.alias("post_code"),
         _ts(load_ts).alias("modified_date"),
+        BATCH,
     )
-    return _number(rows, stored, "address_id", ["full_address", "county"]).select(*COLUMNS["Address"])
+    return _out(_number(rows, stored, "address_id", ["full_address", "county"]), "Address")
 
 
-def load_abodes(docs: DataFrame, addresses: DataFrame, stored: DataFrame | None, load_ts: dt.datetime) -> DataFrame:
+def load_abodes(docs: DataFrame, addresses: DataFrame, stored: DataFrame | None, load_ts: dt.datetime | Column) -> DataFrame:
     """New Abode rows: every dated address item joined to each stored address of equal full address."""
     items = address_items(docs).withColumn("_k", match_key("full_address"))
     ids = addresses.select(match_key("full_address").alias("_k"), "address_id")
     joined = items.join(ids, "_k", "inner").select(
-        "person_id", "address_id", "type_of_address", "start_date", "end_date"
+        "person_id", "address_id", "type_of_address", "start_date", "end_date", BATCH
     )
     new = _anti(joined, stored, {"person_id": F.col("person_id"), "address_id": F.col("address_id")})
     rows = new.withColumn("modified_date", _ts(load_ts))
     order = ["person_id", "address_id", "type_of_address", "start_date", "end_date"]
-    return _number(rows, stored, "abode_id", order).select(*COLUMNS["Abode"])
+    return _out(_number(rows, stored, "abode_id", order), "Abode")
 
 
 # ---- CreditCard and EmailAddress ----
 
 
 def card_items(docs: DataFrame) -> DataFrame:
-    return D.card_elements(docs).select(
+    return D.card_elements(with_batch(docs), keep=[BATCH]).select(
+        BATCH,
         F.col("document_id").alias("person_id"),
         "card_index",
         cut("card_number_raw", D.CARD_NUMBER_WIDTH).alias("card_number"),
@@ -213,15 +262,16 @@ def card_items(docs: DataFrame) -> DataFrame:
     )
 
 
-def load_cards(docs: DataFrame, stored: DataFrame | None, load_ts: dt.datetime) -> DataFrame:
+def load_cards(docs: DataFrame, stored: DataFrame | None, load_ts: dt.datetime | Column) -> DataFrame:
     """New CreditCard rows: cards not yet stored for their person."""
     items = card_items(docs).drop("card_index").withColumn("modified_date", _ts(load_ts))
     new = _anti(items, stored, {"person_id": F.col("person_id"), "card": match_key("card_number")})
-    return _number(new, stored, "credit_card_id", ["person_id", "card_number"]).select(*COLUMNS["CreditCard"])
+    return _out(_number(new, stored, "credit_card_id", ["person_id", "card_number"]), "CreditCard")
 
 
 def email_items(docs: DataFrame) -> DataFrame:
-    return D.email_elements(docs).select(
+    return D.email_elements(with_batch(docs), keep=[BATCH]).select(
+        BATCH,
         F.col("document_id").alias("person_id"),
         cut("email_raw", D.EMAIL_WIDTH).alias("email_address"),
         J.to_date_strict(F.col("start_raw")).alias("start_date"),
@@ -229,12 +279,12 @@ def email_items(docs: DataFrame) -> DataFrame:
     )
 
 
-def load_emails(docs: DataFrame, stored: DataFrame | None, load_ts: dt.datetime) -> DataFrame:
+def load_emails(docs: DataFrame, stored: DataFrame | None, load_ts: dt.datetime | Column) -> DataFrame:
     """New EmailAddress rows: addresses not yet stored for their person; repeats in a batch kept."""
     items = email_items(docs).withColumn("modified_date", _ts(load_ts))
     new = _anti(items, stored, {"person_id": F.col("person_id"), "email": match_key("email_address")})
     order = ["person_id", "email_address", "start_date", "end_date"]
-    return _number(new, stored, "email_id", order).select(*COLUMNS["EmailAddress"])
+    return _out(_number(new, stored, "email_id", order), "EmailAddress")
 
 
 # ---- PhoneType and Phone ----
@@ -242,7 +292,8 @@ def load_emails(docs: DataFrame, stored: DataFrame | None, load_ts: dt.datetime)
 
 def phone_items(docs: DataFrame) -> DataFrame:
     """Typed and untyped phone periods, one per date entry, with the cut values stored."""
-    return D.phone_period_items(docs).select(
+    return D.phone_period_items(with_batch(docs), keep=[BATCH]).select(
+        BATCH,
         F.col("document_id").alias("person_id"),
         "phone_index",
         "period_index",
@@ -253,41 +304,44 @@ def phone_items(docs: DataFrame) -> DataFrame:
     )
 
 
-def load_phone_types(docs: DataFrame, stored: DataFrame | None, load_ts: dt.datetime) -> DataFrame:
+def load_phone_types(docs: DataFrame, stored: DataFrame | None, load_ts: dt.datetime | Column) -> DataFrame:
     """New PhoneType rows: distinct types of dated, typed phones."""
     types = (
-        D.phone_elements(docs)
+        D.phone_elements(with_batch(docs), keep=[BATCH])
         .where(F.size("entries") > 0)
-        .select(cut("type_of_phone", D.PHONE_TYPE_WIDTH).alias("t"))
+        .select(BATCH, cut("type_of_phone", D.PHONE_TYPE_WIDTH).alias("t"))
         .where(F.col("t").isNotNull())
     )
-    distinct = types.groupBy(match_key("t").alias("_k")).agg(F.min("t").alias("type_of_phone"))
+    distinct = types.groupBy(match_key("t").alias("_k")).agg(F.min(F.struct(BATCH, "t")).alias("_c"))
+    distinct = distinct.select("_k", F.col("_c.t").alias("type_of_phone"), F.col(f"_c.{BATCH}").alias(BATCH))
     new = _anti(distinct, stored, {"_k": match_key("type_of_phone")})
-    return new.select("type_of_phone", _ts(load_ts).alias("modified_date"))
+    return _out(new.withColumn("modified_date", _ts(load_ts)), "PhoneType")
 
 
-def load_phones(docs: DataFrame, stored: DataFrame | None, load_ts: dt.datetime) -> DataFrame:
+def load_phones(docs: DataFrame, stored: DataFrame | None, load_ts: dt.datetime | Column) -> DataFrame:
     """New Phone rows: periods of typed phones whose number is not stored for the person."""
     items = phone_items(docs).where(F.col("type_of_phone").isNotNull()).drop("phone_index", "period_index")
     items = items.withColumn("modified_date", _ts(load_ts))
     new = _anti(items, stored, {"person_id": F.col("person_id"), "number": match_key("dialling_number")}, null_safe=True)
     order = ["person_id", "dialling_number", "type_of_phone", "start_date", "end_date"]
-    return _number(new, stored, "phone_id", order).select(*COLUMNS["Phone"])
+    return _out(_number(new, stored, "phone_id", order), "Phone")
 
 
 # ---- the whole load ----
 
 
-def load_all(docs: DataFrame, stored: dict[str, DataFrame] | None, load_ts: dt.datetime) -> dict[str, DataFrame]:
-    """Run every table load in dependency order; returns the full tables after the load.
+def load_new_rows(docs: DataFrame, stored: dict[str, DataFrame] | None, load_ts: dt.datetime | Column) -> dict[str, DataFrame]:
+    """Run every table load in dependency order; returns only the inserted rows (with ``_b``).
 
     ``stored`` maps table names to the tables as stored (missing names are empty).  Bridges
     read their entity tables after that entity's insert.
     """
     stored = stored or {}
+    new_rows: dict[str, DataFrame] = {}
     out: dict[str, DataFrame] = {}
 
     def put(table: str, new: DataFrame) -> DataFrame:
+        new_rows[table] = new
         out[table] = _union(stored.get(table), new, table)
         return out[table]
 
@@ -301,4 +355,11 @@ def load_all(docs: DataFrame, stored: dict[str, DataFrame] | None, load_ts: dt.d
     put("EmailAddress", load_emails(docs, stored.get("EmailAddress"), load_ts))
     put("PhoneType", load_phone_types(docs, stored.get("PhoneType"), load_ts))
     put("Phone", load_phones(docs, stored.get("Phone"), load_ts))
-    return {t: out[t] for t in TABLES}
+    return {t: new_rows[t] for t in TABLES}
+
+
+def load_all(docs: DataFrame, stored: dict[str, DataFrame] | None, load_ts: dt.datetime | Column) -> dict[str, DataFrame]:
+    """The full tables after loading ``docs`` into ``stored``."""
+    new = load_new_rows(docs, stored, load_ts)
+    stored = stored or {}
+    return {t: _union(stored.get(t), new[t], t) for t in TABLES}

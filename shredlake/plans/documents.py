@@ -56,10 +56,11 @@ def deliveries(customer_docs: DataFrame) -> DataFrame:
     return customer_docs.dropDuplicates(["doc_row_id"])
 
 
-def number_documents(rows: DataFrame, order_by: list[str] | None = None) -> DataFrame:
-    """Add ``document_id``, the zero-based rank of each row in (batch_no, file_name, position)."""
+def number_documents(rows: DataFrame, order_by: list[str] | None = None, first_id: int = 0) -> DataFrame:
+    """Add ``document_id``: ``first_id`` plus the zero-based rank of each row in
+    (batch_no, file_name, position)."""
     order = order_by or ["batch_no", "file_name", "position", "doc_row_id"]
-    return assign_ids(rows, order, "document_id", start_after=-1)
+    return assign_ids(rows, order, "document_id", start_after=first_id - 1)
 
 
 def _array_of(v: Column, key: str, fields: list[str], variant_fields: tuple[str, ...] = ()) -> Column:
@@ -237,12 +238,15 @@ def staging_rows(docs: DataFrame, key: str = "doc_row_id") -> DataFrame:
 
 
 # ---- element frames: one row per array element or per dated entry ----
+# ``keep`` names extra document columns carried onto every element row.
 
 
-def address_elements(docs: DataFrame) -> DataFrame:
+def address_elements(docs: DataFrame, keep: list[str] = ()) -> DataFrame:
     """One row per object element of ``Addresses``, with its date entries."""
-    return docs.select("document_id", F.inline("addresses")).where(F.col("obj").isNotNull()).select(
+    keep = list(keep)
+    return docs.select("document_id", *keep, F.inline("addresses")).where(F.col("obj").isNotNull()).select(
         "document_id",
+        *keep,
         F.col("idx").alias("address_index"),
         F.col("obj.type").alias("type"),
         F.col("obj.`Full Address`").alias("full_address"),
@@ -252,10 +256,12 @@ def address_elements(docs: DataFrame) -> DataFrame:
     )
 
 
-def dated_address_items(docs: DataFrame) -> DataFrame:
+def dated_address_items(docs: DataFrame, keep: list[str] = ()) -> DataFrame:
     """One row per date entry of each address: the items the address loads work from."""
-    return address_elements(docs).select(
+    keep = list(keep)
+    return address_elements(docs, keep).select(
         "document_id",
+        *keep,
         "address_index",
         "type",
         "full_address",
@@ -263,6 +269,7 @@ def dated_address_items(docs: DataFrame) -> DataFrame:
         F.inline("entries"),
     ).select(
         "document_id",
+        *keep,
         "address_index",
         F.col("idx").alias("entry_index"),
         "type",
@@ -273,14 +280,16 @@ def dated_address_items(docs: DataFrame) -> DataFrame:
     )
 
 
-def dated_addresses(docs: DataFrame) -> DataFrame:
+def dated_addresses(docs: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Address elements whose Dates yield at least one entry."""
-    return address_elements(docs).where(F.size("entries") > 0)
+    return address_elements(docs, keep).where(F.size("entries") > 0)
 
 
-def card_elements(docs: DataFrame) -> DataFrame:
-    return docs.select("document_id", F.inline("cards")).where(F.col("obj").isNotNull()).select(
+def card_elements(docs: DataFrame, keep: list[str] = ()) -> DataFrame:
+    keep = list(keep)
+    return docs.select("document_id", *keep, F.inline("cards")).where(F.col("obj").isNotNull()).select(
         "document_id",
+        *keep,
         F.col("idx").alias("card_index"),
         F.col("obj.CardNumber").alias("card_number_raw"),
         F.col("obj.ValidFrom").alias("valid_from_raw"),
@@ -289,9 +298,11 @@ def card_elements(docs: DataFrame) -> DataFrame:
     )
 
 
-def email_elements(docs: DataFrame) -> DataFrame:
-    return docs.select("document_id", F.inline("emails")).where(F.col("obj").isNotNull()).select(
+def email_elements(docs: DataFrame, keep: list[str] = ()) -> DataFrame:
+    keep = list(keep)
+    return docs.select("document_id", *keep, F.inline("emails")).where(F.col("obj").isNotNull()).select(
         "document_id",
+        *keep,
         F.col("idx").alias("email_index"),
         F.col("obj.EmailAddress").alias("email_raw"),
         F.col("obj.StartDate").alias("start_raw"),
@@ -299,18 +310,22 @@ def email_elements(docs: DataFrame) -> DataFrame:
     )
 
 
-def note_elements(docs: DataFrame) -> DataFrame:
-    return docs.select("document_id", F.inline("notes")).where(F.col("obj").isNotNull()).select(
+def note_elements(docs: DataFrame, keep: list[str] = ()) -> DataFrame:
+    keep = list(keep)
+    return docs.select("document_id", *keep, F.inline("notes")).where(F.col("obj").isNotNull()).select(
         "document_id",
+        *keep,
         F.col("idx").alias("note_index"),
         F.col("obj.Text").alias("text"),
         F.col("obj.Date").alias("date_raw"),
     )
 
 
-def phone_elements(docs: DataFrame) -> DataFrame:
-    return docs.select("document_id", F.inline("phones")).where(F.col("obj").isNotNull()).select(
+def phone_elements(docs: DataFrame, keep: list[str] = ()) -> DataFrame:
+    keep = list(keep)
+    return docs.select("document_id", *keep, F.inline("phones")).where(F.col("obj").isNotNull()).select(
         "document_id",
+        *keep,
         F.col("idx").alias("phone_index"),
         F.col("obj.TypeOfPhone").alias("type_of_phone"),
         F.col("obj.DiallingNumber").alias("dialling_number"),
@@ -318,12 +333,14 @@ def phone_elements(docs: DataFrame) -> DataFrame:
     )
 
 
-def phone_period_items(docs: DataFrame) -> DataFrame:
+def phone_period_items(docs: DataFrame, keep: list[str] = ()) -> DataFrame:
     """One row per date entry of each phone, untyped phones included."""
-    return phone_elements(docs).select(
-        "document_id", "phone_index", "type_of_phone", "dialling_number", F.inline("entries")
+    keep = list(keep)
+    return phone_elements(docs, keep).select(
+        "document_id", *keep, "phone_index", "type_of_phone", "dialling_number", F.inline("entries")
     ).select(
         "document_id",
+        *keep,
         "phone_index",
         F.col("idx").alias("period_index"),
         "type_of_phone",

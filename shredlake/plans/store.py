@@ -32,11 +32,16 @@ def write_tables(tables: dict[str, DataFrame], folder: str, record: dict | None
         if stop_after is not None and i == stop_after:
             raise LoadStopped(f"stopped after {i} tables in {folder}")
         df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    write_record(spark, folder, record)
+    return folder
+
+
+def write_record(spark: SparkSession, folder: str, record: dict | None = None) -> None:
+    """Write the commit record of ``folder``; its presence is what makes the folder visible."""
     payload = json.dumps({"folder": folder, **(record or {})})
     spark.createDataFrame([(payload,)], T.StructType([T.StructField("value", T.StringType())])).coalesce(1).write.mode(
         "errorifexists"
     ).text(f"{folder}/{COMMIT}")
-    return folder
 
 
 def read_tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:

@@ -1 +1,232 @@
-"""Streaming jobs (placeholder module, filled below)."""
+"""Structured Streaming jobs: payload merges, document loads, quarantine and weekly counts.
+
+Sources are read with ``readStream`` from table files; sinks write through ``foreachBatch``
+into versioned folders under the shared checkpoint folder.  Every micro-batch writes a new
+version and then its commit record, naming the epoch (and batch) it applied; a replayed
+epoch finds its record and does nothing, which together with the stream's checkpoint gives
+exactly-once results across restarts.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shredlake.plans import customer_jobs as CJ
+from shredlake.plans import customer_load as L
+from shredlake.plans import documents as D
+from shredlake.plans import store
+from shredlake.plans import words as W
+from shredlake.plans.batch_jobs import batch_load_time
+from shredlake.plans.reports import BATCH_ONE_START
+from shredlake.sources.tables import read_table
+from shredlake.workspace import new_folder
+
+
+def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A stream over the Parquet files of table ``name`` in ``folder`` (a file or a folder)."""
+    schema = read_table(spark, folder, name).schema
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    # A one-character class turns the path into a pattern, which the file source accepts
+    # for a single file as well as for a folder of files.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
+
+
+def run_until_drained(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Process everything available now through ``handler``, recording progress in ``checkpoint``."""
+    query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+class VersionLog:
+    """Committed versions of a set of tables under one root, one folder per commit."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def records(self) -> list[dict]:
+        return store.commit_records(self.spark, f"{self.root}/v-*")
+
+    def latest(self) -> dict | None:
+        recs = self.records()
+        return max(recs, key=lambda r: r["seq"]) if recs else None
+
+    def has(self, **match) -> bool:
+        return any(all(r.get(k) == v for k, v in match.items()) for r in self.records())
+
+    def commit(self, tables: dict[str, DataFrame], **record) -> dict[str, DataFrame]:
+        latest = self.latest()
+        seq = (latest["seq"] + 1) if latest else 1
+        folder = f"{self.root}/v-{seq:08d}-{uuid.uuid4().hex[:8]}"
+        store.write_tables(tables, folder, {"seq": seq, **record})
+        return store.read_tables(self.spark, folder, list(tables))
+
+    def read(self, names: list[str]) -> dict[str, DataFrame] | None:
+        latest = self.latest()
+        return store.read_tables(self.spark, latest["folder"], names) if latest else None
+
+    def read_all(self, name: str) -> DataFrame | None:
+        """Union of table ``name`` over every committed version (an append-only log)."""
+        if not self.records():
+            return None
+        return self.spark.read.parquet(*[f"{r['folder']}/{name}" for r in self.records()])
+
+
+# ---- word payload merges ----
+
+
+def _ids_schema() -> T.StructType:
+    return T.StructType([T.StructField("payload_id", T.LongType())])
+
+
+def word_merge_handler(
+    log: VersionLog, stored: DataFrame, merge: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+) -> Callable[[DataFrame, int], None]:
+    """foreachBatch handler merging each micro-batch of payloads into the latest table version."""
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        if log.has(epoch=epoch):
+            return
+        current = log.read(["table"])
+        table = current["table"] if current else stored
+        seen = log.read_all("applied")
+        fresh = batch.dropDuplicates(["payload_id"])
+        if seen is not None:
+            fresh = fresh.join(seen, "payload_id", "left_anti")
+        merged, rejected = merge(table, fresh)
+        log.commit({"table": merged, "rejected": rejected, "applied": fresh.select("payload_id")}, epoch=epoch)
+
+    return handle
+
+
+def stream_word_merge(spark: SparkSession, folder: str, source: str, merge, max_files: int | None = None) -> DataFrame:
+    root = new_folder(spark, f"stream-{source}")
+    log = VersionLog(spark, f"{root}/versions")
+    stored = read_table(spark, folder, "counting_words")
+    stream = table_stream(spark, folder, source, max_files)
+    handler = word_merge_handler(log, stored, merge)
+    run_until_drained(stream, handler, f"{root}/checkpoint")
+    # A restart from the same checkpoint finds nothing new and leaves the result unchanged.
+    run_until_drained(table_stream(spark, folder, source, max_files), handler, f"{root}/checkpoint")
+    return log.read(["table"])["table"]
+
+
+def stream_word_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Flat payloads merged continuously; the final table equals the batch upsert's."""
+    return stream_word_merge(spark, folder, "word_payloads", W.upsert_flat)
+
+
+def stream_region_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Nested region payloads merged continuously; the final table equals the batch upsert's."""
+    return stream_word_merge(spark, folder, "region_payloads", W.upsert_nested)
+
+
+# ---- customer document loads ----
+
+
+def document_load_handler(log: VersionLog) -> Callable[[DataFrame, int], None]:
+    """foreachBatch handler loading each whole batch of a micro-batch, in ascending batch_no.
+
+    Document ids continue from the number of distinct documents loaded before, which equals
+    the whole-table numbering because batches arrive complete and in order.
+    """
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        seen = log.read_all("delivered")
+        fresh = D.deliveries(batch)
+        if seen is not None:
+            fresh = fresh.join(seen, "doc_row_id", "left_anti")
+        fresh = fresh.persist()
+        for b in [r.batch_no for r in fresh.select("batch_no").distinct().orderBy("batch_no").collect()]:
+            if log.has(batch_no=b):
+                continue
+            latest = log.latest()
+            offset = latest["documents"] if latest else 0
+            rows = fresh.where(F.col("batch_no") == b)
+            judged = D.judge(D.typed_documents(D.number_documents(rows, first_id=offset)))
+            stored = log.read(L.TABLES)
+            work = new_folder(log.spark, "stream-batch")
+            tables = CJ.run_load(judged, work, batch_load_time(b), stored, {"batch_no": b})
+            delivered = rows.select("doc_row_id")
+            count = delivered.count()
+            log.commit({**tables, "delivered": delivered}, epoch=epoch, batch_no=b, documents=offset + count)
+        fresh.unpersist()
+
+    return handle
+
+
+def stream_document_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents loaded continuously into the ten tables; final row counts per table."""
+    root = new_folder(spark, "stream-documents")
+    log = VersionLog(spark, f"{root}/versions")
+    handler = document_load_handler(log)
+    run_until_drained(table_stream(spark, folder, "customer_docs"), handler, f"{root}/checkpoint")
+    run_until_drained(table_stream(spark, folder, "customer_docs"), handler, f"{root}/checkpoint")
+    return store.row_counts(log.read(L.TABLES))
+
+
+def stream_quarantine_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected documents appended to a quarantine table as they arrive (exactly once)."""
+    root = new_folder(spark, "stream-quarantine")
+    out = f"{root}/quarantine"
+
+    def start() -> None:
+        docs = table_stream(spark, folder, "customer_docs").dropDuplicates(["doc_row_id"])
+        rejected = D.judge(D.typed_documents(docs)).where(F.col("reason").isNotNull())
+        query = (
+            rejected.select("doc_row_id", "file_name", "position", "reason")
+            .writeStream.format("parquet")
+            .option("path", out)
+            .option("checkpointLocation", f"{root}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+
+    start()
+    start()
+    return spark.read.parquet(out)
+
+
+def stream_weekly_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents per week of writing, late arrivals kept for five weeks past their week."""
+    root = new_folder(spark, "stream-weeks")
+    log = VersionLog(spark, f"{root}/versions")
+    week_one = F.lit(BATCH_ONE_START).cast("timestamp_ntz")
+
+    def build() -> DataFrame:
+        docs = table_stream(spark, folder, "customer_docs")
+        # Watermarks need an instant: read the zone-less wall-clock time as UTC, whatever the session zone.
+        micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', cast(sent_at as timestamp_ntz))")
+        docs = docs.withColumn("event_time", F.timestamp_micros(micros))
+        docs = docs.withWatermark("event_time", "5 weeks").dropDuplicates(["doc_row_id", "event_time"])
+        week_no = F.floor(F.datediff(F.col("sent_at").cast("timestamp_ntz"), week_one) / 7) + 1
+        # Windows are aligned to the Monday 2026-01-05: epoch day 0 is a Thursday, four days before a Monday.
+        weekly = docs.groupBy(F.window("event_time", "7 days", "7 days", "4 days").alias("w")).agg(
+            F.count(F.lit(1)).alias("documents"), F.sum((F.col("batch_no") > week_no).cast("long")).alias("late_documents")
+        )
+        start = F.expr("timestampadd(MICROSECOND, unix_micros(w.start), TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+        return weekly.select(start.alias("week_start"), "documents", "late_documents")
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        if log.has(epoch=epoch):
+            return
+        current = log.read(["weeks"])
+        updated = batch
+        if current:
+            updated = current["weeks"].join(batch.select("week_start"), "week_start", "left_anti").unionByName(batch)
+        log.commit({"weeks": updated}, epoch=epoch)
+
+    for _ in range(2):
+        query = (
+            build().writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+    return log.read(["weeks"])["weeks"]
