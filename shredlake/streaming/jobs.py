@@ -16,12 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shredlake.plans import customer_jobs as CJ
-from shredlake.plans import customer_load as L
 from shredlake.plans import documents as D
 from shredlake.plans import store
 from shredlake.plans import words as W
-from shredlake.plans.batch_jobs import batch_load_time
+from shredlake.plans import batch_jobs as BJ
 from shredlake.plans.reports import BATCH_ONE_START
 from shredlake.sources.tables import read_table
 from shredlake.workspace import new_folder
@@ -131,33 +129,28 @@ def stream_region_upsert(spark: SparkSession, folder: str) -> DataFrame:
 # ---- customer document loads ----
 
 
-def document_load_handler(log: VersionLog) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler loading each whole batch of a micro-batch, in ascending batch_no.
+def document_load_handler(root: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch handler merging each micro-batch of document rows into the ten tables.
 
-    Document ids continue from the number of distinct documents loaded before, which equals
-    the whole-table numbering because batches arrive complete and in order.
+    Rows already delivered by a committed batch are dropped, the rest are numbered on from
+    the number of documents loaded so far (the whole-table numbering, because batches
+    arrive in ascending batch_no) and loaded batch by batch with one commit per batch.  A
+    replayed epoch therefore only loads what no commit covers.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        seen = log.read_all("delivered")
+        spark = batch.sparkSession
+        done = BJ.last_commit(spark, root)
         fresh = D.deliveries(batch)
-        if seen is not None:
+        offset = 0
+        if done:
+            seen = BJ.committed_table(spark, done, "delivered", "doc_row_id bigint")
             fresh = fresh.join(seen, "doc_row_id", "left_anti")
-        fresh = fresh.persist()
-        for b in [r.batch_no for r in fresh.select("batch_no").distinct().orderBy("batch_no").collect()]:
-            if log.has(batch_no=b):
-                continue
-            latest = log.latest()
-            offset = latest["documents"] if latest else 0
-            rows = fresh.where(F.col("batch_no") == b)
-            judged = D.judge(D.typed_documents(D.number_documents(rows, first_id=offset)))
-            stored = log.read(L.TABLES)
-            work = new_folder(log.spark, "stream-batch")
-            tables = CJ.run_load(judged, work, batch_load_time(b), stored, {"batch_no": b})
-            delivered = rows.select("doc_row_id")
-            count = delivered.count()
-            log.commit({**tables, "delivered": delivered}, epoch=epoch, batch_no=b, documents=offset + count)
-        fresh.unpersist()
+            offset = done["documents"]
+            # Rows arriving after their batch was committed load with the next batch.
+            fresh = fresh.withColumn("batch_no", F.greatest("batch_no", F.lit(done["batch_no"] + 1)))
+        judged = D.judge(D.typed_documents(D.number_documents(fresh, first_id=offset)))
+        BJ.load_pending(judged, root, extra={"delivered": judged.select("doc_row_id", "batch_no")})
 
     return handle
 
@@ -165,11 +158,11 @@ def document_load_handler(log: VersionLog) -> Callable[[DataFrame, int], None]:
 def stream_document_load(spark: SparkSession, folder: str) -> DataFrame:
     """Documents loaded continuously into the ten tables; final row counts per table."""
     root = new_folder(spark, "stream-documents")
-    log = VersionLog(spark, f"{root}/versions")
-    handler = document_load_handler(log)
-    run_until_drained(table_stream(spark, folder, "customer_docs"), handler, f"{root}/checkpoint")
-    run_until_drained(table_stream(spark, folder, "customer_docs"), handler, f"{root}/checkpoint")
-    return store.row_counts(log.read(L.TABLES))
+    handler = document_load_handler(f"{root}/tables")
+    for _ in range(2):
+        # The second run restarts from the checkpoint, finds nothing new and changes nothing.
+        run_until_drained(table_stream(spark, folder, "customer_docs"), handler, f"{root}/checkpoint")
+    return store.row_counts(BJ.committed_tables(spark, BJ.last_commit(spark, f"{root}/tables")))
 
 
 def stream_quarantine_documents(spark: SparkSession, folder: str) -> DataFrame:
