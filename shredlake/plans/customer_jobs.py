@@ -163,11 +163,16 @@ def run_load(
     D.quarantine(judged, key).write.parquet(f"{out_folder}/quarantine")
     docs = D.accepted(judged)
     D.staging_rows(docs, key).write.parquet(f"{out_folder}/staging")
-    tables = L.load_all(docs, stored, load_ts)
-    violations = [(r.table_name, r.check_name, int(r.violations)) for r in constraint_violations(tables).collect()]
-    if violations:
-        raise ConstraintViolation(violations)
-    store.write_tables(tables, f"{out_folder}/tables", record, stop_after)
+    # Held in executor memory (spilling to disk) so validation and the writes compute each table once.
+    tables = {t: df.persist(StorageLevel.MEMORY_AND_DISK) for t, df in L.load_all(docs, stored, load_ts).items()}
+    try:
+        violations = [(r.table_name, r.check_name, int(r.violations)) for r in constraint_violations(tables).collect()]
+        if violations:
+            raise ConstraintViolation(violations)
+        store.write_tables(tables, f"{out_folder}/tables", record, stop_after)
+    finally:
+        for df in tables.values():
+            df.unpersist()
     return store.read_tables(spark, f"{out_folder}/tables", L.TABLES)
 
 

@@ -38,8 +38,13 @@ def write_tables(tables: dict[str, DataFrame], folder: str, record: dict | None
 
 def write_record(spark: SparkSession, folder: str, record: dict | None = None) -> None:
     """Write the commit record of ``folder``; its presence is what makes the folder visible."""
-    payload = json.dumps({"folder": folder, **(record or {})})
-    spark.createDataFrame([(payload,)], T.StructType([T.StructField("value", T.StringType())])).coalesce(1).write.mode(
+    write_records(spark, folder, [{"folder": folder, **(record or {})}])
+
+
+def write_records(spark: SparkSession, folder: str, records: list[dict]) -> None:
+    """Write several commit records as one file, which becomes visible whole or not at all."""
+    lines = [(json.dumps(r),) for r in records]
+    spark.createDataFrame(lines, T.StructType([T.StructField("value", T.StringType())])).coalesce(1).write.mode(
         "errorifexists"
     ).text(f"{folder}/{COMMIT}")
 
