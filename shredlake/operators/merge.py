@@ -141,7 +141,8 @@ def sequential_upsert(
     Returns (table after the merge, rejected payloads with payload_id and reason).  With
     ``insert_only`` a stored key keeps its word and only unseen keys are inserted.
     """
-    judged = judge_payloads(payloads, elements)
+    elements = freeze(elements)
+    judged = freeze(judge_payloads(payloads, elements))
     events = freeze(_events(elements, judged))
     stored_k = stored.withColumn("rk", match_key("region")).withColumn("swk", match_key("word"))
     stored_keys = stored_k.select("number", "rk").distinct()
