@@ -375,3 +375,38 @@ def person_json_export(t: dict[str, DataFrame]) -> DataFrame:
         strip_ids("Phones").alias("Phones"),
     )
     return joined.select("person_id", F.to_json(doc).alias("document"))
+
+
+# Reference SQL (DuckDB dialect, input tables as views named after them) stating what the
+# delivery reports return; tests compare the Spark jobs with them.
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT doc_row_id, count(*) AS copies, min(file_name) AS file_name, min(position) AS position,
+       min(batch_no) AS batch_no
+FROM customer_docs
+GROUP BY doc_row_id
+HAVING count(*) > 1
+"""
+
+LATE_DOCUMENTS_SQL = """
+WITH d AS (SELECT DISTINCT doc_row_id, batch_no, sent_at FROM customer_docs),
+s AS (SELECT *, TIMESTAMP '2026-01-05 00:00:00' + to_days(7 * (batch_no - 1)) AS batch_start FROM d)
+SELECT doc_row_id, batch_no, sent_at,
+       CAST((epoch_us(batch_start) - epoch_us(sent_at) + 604799999999) // 604800000000 AS INTEGER) AS weeks_late
+FROM s
+WHERE sent_at < batch_start
+"""
+
+ACCOUNT_REGISTRY_SQL = """
+WITH d AS (
+  SELECT DISTINCT doc_row_id, batch_no, account_ref, sent_at FROM customer_docs WHERE account_ref IS NOT NULL
+),
+a AS (
+  SELECT account_ref, min(sent_at) AS first_seen, max(sent_at) AS last_seen,
+         count(DISTINCT doc_row_id) AS documents, count(DISTINCT batch_no) AS batches
+  FROM d GROUP BY account_ref
+)
+SELECT account_ref, row_number() OVER (ORDER BY first_seen, account_ref) AS account_id,
+       first_seen, last_seen, documents, batches
+FROM a
+"""

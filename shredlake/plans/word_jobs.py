@@ -183,3 +183,63 @@ def pivot_words_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Stored words pivoted to one row per number and one column per labelled region, by number."""
     labels = [r.label for r in _t(spark, folder, "pivot_labels").orderBy("ordinal").collect()]
     return W.pivot_words(_t(spark, folder, "counting_words"), labels).orderBy("number")
+
+
+# Reference SQL (DuckDB dialect, input tables as views named after them) stating what the
+# word-table reports return; tests compare the Spark jobs with them.
+
+GROUP_MAX_WORD_SQL = """
+SELECT number, max(word) AS max_word, count(*) AS regions
+FROM counting_words
+GROUP BY number
+"""
+
+REGION_WORD_COVERAGE_SQL = """
+WITH present AS (
+  SELECT DISTINCT region, number FROM counting_words WHERE number BETWEEN 1 AND 20 AND word <> ''
+),
+grid AS (
+  SELECT r.region, n.number FROM (SELECT DISTINCT region FROM counting_words) r, range(1, 21) n(number)
+),
+missing AS (
+  SELECT g.region, list(CAST(g.number AS INTEGER) ORDER BY g.number) AS missing_numbers
+  FROM grid g ANTI JOIN present p ON g.region = p.region AND g.number = p.number
+  GROUP BY g.region
+),
+counts AS (
+  SELECT region,
+         count(*) FILTER (WHERE number < 1 OR number > 20) AS other_numbers,
+         count(*) FILTER (WHERE word = '') AS empty_words
+  FROM counting_words GROUP BY region
+)
+SELECT c.region,
+       CAST((SELECT count(*) FROM present p WHERE p.region = c.region) AS INTEGER) AS numbers_present,
+       coalesce(m.missing_numbers, CAST([] AS INTEGER[])) AS missing_numbers,
+       c.other_numbers, c.empty_words
+FROM counts c LEFT JOIN missing m ON c.region = m.region
+"""
+
+WORDS_SHARED_ACROSS_REGIONS_SQL = """
+WITH w AS (
+  SELECT number, word, lower(rtrim(word, ' ')) AS wk, lower(rtrim(region, ' ')) AS rk
+  FROM counting_words WHERE word <> ''
+)
+SELECT number, min(word) AS word, count(DISTINCT rk) AS regions
+FROM w GROUP BY number, wk
+HAVING count(DISTINCT rk) >= 2
+"""
+
+REGION_SPELLING_VARIANTS_SQL = """
+WITH s AS (
+  SELECT region FROM word_payloads WHERE region IS NOT NULL
+  UNION ALL SELECT region FROM counting_words WHERE region IS NOT NULL
+),
+v AS (
+  SELECT lower(rtrim(region, ' ')) AS rk, min(region) AS canonical, list_sort(list_distinct(list(region))) AS variants
+  FROM s GROUP BY 1 HAVING count(DISTINCT region) >= 2
+),
+pr AS (SELECT lower(rtrim(region, ' ')) AS rk, count(*) AS n FROM word_payloads WHERE region IS NOT NULL GROUP BY 1),
+sr AS (SELECT lower(rtrim(region, ' ')) AS rk, count(*) AS n FROM counting_words WHERE region IS NOT NULL GROUP BY 1)
+SELECT v.canonical, v.variants, coalesce(pr.n, 0) AS payload_rows, coalesce(sr.n, 0) AS stored_rows
+FROM v LEFT JOIN pr USING (rk) LEFT JOIN sr USING (rk)
+"""
