@@ -50,14 +50,18 @@ def phone_features(docs: DataFrame) -> DataFrame:
     )
 
 
-def predict_phone_types(docs: DataFrame, holdout_mod: int = 5) -> DataFrame:
+def _holdout(labelled: DataFrame, share: float, seed: int) -> list[DataFrame]:
+    """Training and held-out rows: a seeded random split, repeatable for the same input."""
+    return labelled.randomSplit([1.0 - share, share], seed=seed)
+
+
+def predict_phone_types(docs: DataFrame, holdout_share: float = 0.2, seed: int = 7) -> DataFrame:
     """Predicted type for each dated phone without a type but with a number."""
     rows = phone_features(docs)
     labelled = rows.where(F.col("type_of_phone").isNotNull())
     names = _label_names(labelled, "type_of_phone")
     labelled = labelled.join(names, "_key")
-    held = F.col("document_id") % holdout_mod == 0
-    train, test = labelled.where(~held), labelled.where(held)
+    train, test = _holdout(labelled, holdout_share, seed)
     majority = train.groupBy("label").count().orderBy(F.col("count").desc(), F.col("label")).first()["label"]
     votes = {f: _vote(train, f) for f in ("shape", "prefix")}
 
@@ -73,24 +77,36 @@ def predict_phone_types(docs: DataFrame, holdout_mod: int = 5) -> DataFrame:
     return scored(targets).select("document_id", "phone_index", predicted.alias("predicted_type"))
 
 
-def address_type_model(docs: DataFrame, min_share: float = 0.01, holdout_mod: int = 5) -> DataFrame:
+def address_rows(docs: DataFrame) -> DataFrame:
+    """One row per address: document_id, address_index, type, county and full_address."""
+    return D.address_elements(docs).select(
+        "document_id", "address_index", "type", "county", cut("full_address", D.FULL_ADDRESS_WIDTH).alias("full_address")
+    )
+
+
+def address_type_model(docs: DataFrame, min_share: float = 0.01, holdout_share: float = 0.2, seed: int = 7) -> DataFrame:
     """Inferred type for addresses whose type is missing, blank or too rare to be a real type."""
-    rows = D.address_elements(docs).select(
-        "document_id",
-        "address_index",
-        "type",
-        "county",
-        cut("full_address", D.FULL_ADDRESS_WIDTH).alias("full_address"),
-        match_key(cut("type", D.ADDRESS_TYPE_WIDTH)).alias("_key"),
-    ).withColumn("text", F.concat_ws(" ", F.regexp_replace("full_address", r"[0-9]+", " "), F.coalesce("county", F.lit(""))))
+    return infer_address_types(address_rows(docs), min_share, holdout_share, seed)
+
+
+def infer_address_types(addresses: DataFrame, min_share: float = 0.01, holdout_share: float = 0.2, seed: int = 7) -> DataFrame:
+    """Fit on the addresses with a usable type and infer one for the rest.
+
+    A type is usable when, compared ignoring case and trailing spaces, it covers at least
+    ``min_share`` of the typed addresses.  The words of the address and county feed a
+    multinomial naive Bayes model; if the most frequent type scores at least as well on the
+    held-out rows, that type is given instead.
+    """
+    rows = addresses.withColumn("_key", match_key(cut("type", D.ADDRESS_TYPE_WIDTH))).withColumn(
+        "text", F.concat_ws(" ", F.regexp_replace("full_address", r"[0-9]+", " "), F.coalesce("county", F.lit("")))
+    )
     typed = rows.where(F.col("_key").isNotNull() & (F.col("_key") != ""))
     total = typed.count()
     shares = typed.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= F.lit(max(1, int(total * min_share))))
     usable = typed.join(shares.select("_key"), "_key")
     labelled = usable.join(_label_names(usable, "type"), "_key")
     unusable = rows.join(shares.select("_key"), "_key", "left_anti")
-    held = F.col("document_id") % holdout_mod == 0
-    train, test = labelled.where(~held), labelled.where(held)
+    train, test = _holdout(labelled, holdout_share, seed)
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="label", outputCol="y", handleInvalid="skip"),
