@@ -40,7 +40,9 @@ def kind(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return get(v, None, "map<string,variant>").isNotNull()
+    """True for a JSON object.  Casting to a one-field struct looks up a single key instead
+    of copying every field, and only objects cast to structs."""
+    return get(v, None, "struct<`_o`:variant>").isNotNull()
 
 
 def is_array(v: Column) -> Column:
@@ -51,10 +53,9 @@ def is_json_null(v: Column) -> Column:
     return F.coalesce(F.is_variant_null(v), F.lit(False))
 
 
-def is_object_text(c: Column | str) -> Column:
-    """True when a JSON text is one object: it parses and opens with a brace."""
-    c = col_of(c)
-    return parse(c).isNotNull() & c.rlike(r"^\s*\{")
+def opens_object(c: Column | str) -> Column:
+    """True when a text opens with a brace; such a text that parses is one JSON object."""
+    return col_of(c).rlike(r"^\s*\{")
 
 
 def elements(v: Column) -> Column:
@@ -83,7 +84,7 @@ def as_struct(v: Column, fields: list[str], variant_fields: tuple[str, ...] = ()
     Strings come back as they are, numbers and booleans as their JSON text, nested values
     as JSON text unless listed in ``variant_fields``.
     """
-    return F.when(is_object(v), get(v, None, struct_type(fields, variant_fields)))
+    return get(v, None, struct_type(fields, variant_fields))
 
 
 def entries(v: Column) -> Column:

@@ -87,7 +87,7 @@ def typed_documents(numbered: DataFrame) -> DataFrame:
     ``name_is_object``, ``full_name_value`` and one array of ``{idx, obj}`` per document array;
     address and phone structs also carry their date ``entries``.
     """
-    v = F.when(J.is_object_text("doc"), J.parse("doc"))
+    v = F.when(J.opens_object("doc"), J.parse("doc"))
     parsed = numbered.withColumn("v", v)
     name_v = J.get(F.col("v"), "Name")
     full = J.get(F.col("v"), "Full Name")
