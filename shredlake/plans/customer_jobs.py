@@ -48,9 +48,16 @@ def _memo(spark: SparkSession, folder: str, kind: str, build) -> DataFrame:
 
 
 def judged_documents(customer_docs: DataFrame) -> DataFrame:
-    """Distinct delivered rows, numbered, parsed and judged; persisted for reuse."""
+    """Distinct delivered rows, numbered, parsed and judged, written once as a table.
+
+    The table sits in a new folder under the shared checkpoint folder.  Later jobs read only
+    the columns they use, and a lost executor recomputes nothing from the raw text.
+    """
+    spark = customer_docs.sparkSession
     numbered = D.number_documents(D.deliveries(customer_docs))
-    return D.judge(D.typed_documents(numbered)).persist(StorageLevel.MEMORY_AND_DISK)
+    out = new_folder(spark, "documents")
+    D.judge(D.typed_documents(numbered)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def documents_of(spark: SparkSession, folder: str) -> DataFrame:
