@@ -20,7 +20,7 @@ from shredlake.plans import customer_load as L
 from shredlake.plans import documents as D
 from shredlake.plans import reports as R
 from shredlake.plans import store
-from shredlake.plans.table_checks import constraint_violations
+from shredlake.plans.table_checks import constraint_violations, violation_list
 from shredlake.sources.tables import read_table
 from shredlake.workspace import new_folder
 
@@ -173,7 +173,7 @@ def run_load(
     # Held in executor memory (spilling to disk) so validation and the writes compute each table once.
     tables = {t: df.persist(StorageLevel.MEMORY_AND_DISK) for t, df in L.load_all(docs, stored, load_ts).items()}
     try:
-        violations = [(r.table_name, r.check_name, int(r.violations)) for r in constraint_violations(tables).collect()]
+        violations = violation_list(tables)
         if violations:
             raise ConstraintViolation(violations)
         store.write_tables(tables, f"{out_folder}/tables", record, stop_after)

@@ -15,6 +15,8 @@ continue from batch to batch.  New rows keep ``_b`` so each batch can be committ
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -331,30 +333,43 @@ def load_phones(docs: DataFrame, stored: DataFrame | None, load_ts: dt.datetime
 
 
 def load_new_rows(docs: DataFrame, stored: dict[str, DataFrame] | None, load_ts: dt.datetime | Column) -> dict[str, DataFrame]:
-    """Run every table load in dependency order; returns only the inserted rows (with ``_b``).
+    """Run every table load; returns only the inserted rows (with ``_b``).
 
     ``stored`` maps table names to the tables as stored (missing names are empty).  Bridges
-    read their entity tables after that entity's insert.
+    read their entity tables after that entity's insert.  The independent chains (an entity,
+    then its bridge) are started together from driver threads, so their numbering jobs share
+    the cluster instead of queueing one after another; ids do not depend on the timing.
     """
     stored = stored or {}
+
+    def whole(table: str, new: DataFrame) -> DataFrame:
+        return _union(stored.get(table), new, table)
+
+    def notes() -> dict[str, DataFrame]:
+        new = load_notes(docs, stored.get("Note"), load_ts)
+        return {"Note": new, "NotePerson": load_note_links(docs, whole("Note", new), stored.get("NotePerson"), load_ts)}
+
+    def addresses() -> dict[str, DataFrame]:
+        new = load_addresses(docs, stored.get("Address"), load_ts)
+        return {"Address": new, "Abode": load_abodes(docs, whole("Address", new), stored.get("Abode"), load_ts)}
+
+    def single(table: str, load) -> Callable[[], dict[str, DataFrame]]:
+        return lambda: {table: load(docs, stored.get(table), load_ts)}
+
+    chains = [
+        single("Person", load_persons),
+        notes,
+        single("AddressType", load_address_types),
+        addresses,
+        single("CreditCard", load_cards),
+        single("EmailAddress", load_emails),
+        single("PhoneType", load_phone_types),
+        single("Phone", load_phones),
+    ]
     new_rows: dict[str, DataFrame] = {}
-    out: dict[str, DataFrame] = {}
-
-    def put(table: str, new: DataFrame) -> DataFrame:
-        new_rows[table] = new
-        out[table] = _union(stored.get(table), new, table)
-        return out[table]
-
-    put("Person", load_persons(docs, stored.get("Person"), load_ts))
-    notes = put("Note", load_notes(docs, stored.get("Note"), load_ts))
-    put("NotePerson", load_note_links(docs, notes, stored.get("NotePerson"), load_ts))
-    put("AddressType", load_address_types(docs, stored.get("AddressType"), load_ts))
-    addresses = put("Address", load_addresses(docs, stored.get("Address"), load_ts))
-    put("Abode", load_abodes(docs, addresses, stored.get("Abode"), load_ts))
-    put("CreditCard", load_cards(docs, stored.get("CreditCard"), load_ts))
-    put("EmailAddress", load_emails(docs, stored.get("EmailAddress"), load_ts))
-    put("PhoneType", load_phone_types(docs, stored.get("PhoneType"), load_ts))
-    put("Phone", load_phones(docs, stored.get("Phone"), load_ts))
+    with ThreadPoolExecutor(max_workers=len(chains)) as pool:
+        for part in pool.map(lambda chain: chain(), chains):
+            new_rows.update(part)
     return {t: new_rows[t] for t in TABLES}
 
 
