@@ -19,9 +19,9 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="shredlake-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        # The setting is fixed once a session runs; the SparkContext's folder serves instead.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shredlake-tests-"))
     yield session
     session.stop()
 
