@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -220,32 +220,48 @@ def cards_valid_on_date(t: dict[str, DataFrame], as_of: dt.date = dt.date(2026,
     )
 
 
-def phone_period_overlaps(t: dict[str, DataFrame]) -> DataFrame:
+def phone_period_overlaps(t: dict[str, DataFrame], bucket_days: int = 365) -> DataFrame:
     """Overlapping half-open periods of one person's phone number.
 
-    The equi-join is on (person, number), groups of one document's periods, so the pairs
-    compared stay within a person; the time condition is part of the join.
+    Each overlapping pair is found once, from its later-starting period (ties broken by
+    phone id): the earlier one is still active at that start.  Periods are spread over the
+    fixed time buckets they cover, and a later-starting period meets only the periods active
+    in the bucket of its own start.  A person with very many periods of one number thus costs
+    the periods alive at the same time, not every pair of them.
     """
     p = t["Phone"].where(F.col("start_date").isNotNull() & F.col("dialling_number").isNotNull()).select(
         "phone_id", "person_id", match_key("dialling_number").alias("_k"), "start_date", "end_date"
     )
-    a, b = p.alias("a"), p.alias("b")
     far = F.lit(dt.datetime(9999, 12, 31)).cast("timestamp_ntz")
-    cond = (
-        (F.col("a.person_id") == F.col("b.person_id"))
-        & (F.col("a._k") == F.col("b._k"))
-        & (F.col("a.phone_id") < F.col("b.phone_id"))
-        & (F.col("a.start_date") < F.coalesce(F.col("b.end_date"), far))
-        & (F.col("b.start_date") < F.coalesce(F.col("a.end_date"), far))
-    )
-    end = F.when(
-        F.col("a.end_date").isNull(), F.col("b.end_date")
-    ).when(F.col("b.end_date").isNull(), F.col("a.end_date")).otherwise(F.least("a.end_date", "b.end_date"))
-    return a.join(b, cond).select(
-        F.col("a.phone_id").alias("phone_id_a"),
-        F.col("b.phone_id").alias("phone_id_b"),
-        F.col("a.person_id").alias("person_id"),
-        F.greatest("a.start_date", "b.start_date").alias("overlap_start"),
+    last_start = p.agg(F.max("start_date")).first()[0]
+    cap = F.lit(last_start).cast("timestamp_ntz") if last_start is not None else F.col("start_date")
+
+    def bucket(c: Column) -> Column:
+        return F.floor(F.datediff(F.to_date(c), F.lit(dt.date(1900, 1, 1))) / bucket_days).cast("long")
+
+    first_bucket = bucket(F.col("start_date"))
+    last_bucket = F.greatest(first_bucket, bucket(F.least(F.coalesce(F.col("end_date"), far), cap)))
+    active = p.select(
+        "person_id", "_k", F.explode(F.sequence(first_bucket, last_bucket)).alias("_bucket"),
+        F.col("phone_id").alias("q_id"), F.col("start_date").alias("q_start"), F.col("end_date").alias("q_end"),
+    )
+    later = p.withColumn("_bucket", first_bucket)
+    q_end = F.coalesce(F.col("q_end"), far)
+    p_end = F.coalesce(F.col("end_date"), far)
+    earlier = (F.col("q_start") < F.col("start_date")) | (
+        (F.col("q_start") == F.col("start_date")) & (F.col("q_id") < F.col("phone_id"))
+    )
+    pairs = later.join(active, ["person_id", "_k", "_bucket"]).where(
+        earlier & (F.col("start_date") < q_end) & (F.col("q_start") < p_end)
+    )
+    end = F.when(F.col("end_date").isNull(), F.col("q_end")).when(F.col("q_end").isNull(), F.col("end_date")).otherwise(
+        F.least("end_date", "q_end")
+    )
+    return pairs.select(
+        F.least("phone_id", "q_id").alias("phone_id_a"),
+        F.greatest("phone_id", "q_id").alias("phone_id_b"),
+        "person_id",
+        F.col("start_date").alias("overlap_start"),
         end.alias("overlap_end"),
     )
 
