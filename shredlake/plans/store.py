@@ -9,6 +9,8 @@ batch-by-batch load restart after the last committed batch.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,14 +30,26 @@ def write_tables(tables: dict[str, DataFrame], folder: str, record: dict | None
     a lost driver would; it exists to prove that readers never see such a folder.
     """
     spark = next(iter(tables.values())).sparkSession
-    for i, (name, df) in enumerate(tables.items()):
-        if stop_after is not None and i == stop_after:
-            raise LoadStopped(f"stopped after {i} tables in {folder}")
-        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    names = list(tables)
+    if stop_after is not None:
+        names = names[:stop_after]
+    run_together([lambda n=name: tables[n].write.mode("errorifexists").parquet(f"{folder}/{n}") for name in names])
+    if stop_after is not None:
+        raise LoadStopped(f"stopped after {stop_after} tables in {folder}")
     write_record(spark, folder, record)
     return folder
 
 
+def run_together(actions: list[Callable[[], object]], threads: int = 8) -> list[object]:
+    """Run independent Spark actions from driver threads so that their jobs overlap on the
+    cluster; results come back in order and the first failure is raised."""
+    if not actions:
+        return []
+    with ThreadPoolExecutor(max_workers=min(threads, len(actions))) as pool:
+        futures = [pool.submit(action) for action in actions]
+        return [f.result() for f in futures]
+
+
 def write_record(spark: SparkSession, folder: str, record: dict | None = None) -> None:
     """Write the commit record of ``folder``; its presence is what makes the folder visible."""
     write_records(spark, folder, [{"folder": folder, **(record or {})}])

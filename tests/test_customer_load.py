@@ -38,3 +38,19 @@ def test_near_duplicate_notes_within_allowed_error(spark, tiny):
             assert (a, b) in got
         if sim < 0.6:
             assert (a, b) not in got
+
+
+def test_stopped_table_write_stays_invisible(spark):
+    from shredlake.plans import store
+
+    tables = {n: spark.createDataFrame([(i, n) for i in range(5)], "id int, name string") for n in ["A", "B", "C"]}
+    stopped = new_folder(spark, "test-stopped")
+    try:
+        store.write_tables(tables, stopped, stop_after=2)
+        raise AssertionError("the write should have stopped")
+    except store.LoadStopped:
+        pass
+    assert not store.is_committed(spark, stopped)
+    done = store.write_tables(tables, new_folder(spark, "test-written"))
+    back = store.read_tables(spark, done, ["A", "B", "C"])
+    assert {n: df.count() for n, df in back.items()} == {"A": 5, "B": 5, "C": 5}
