@@ -243,3 +243,24 @@ sr AS (SELECT lower(rtrim(region, ' ')) AS rk, count(*) AS n FROM counting_words
 SELECT v.canonical, v.variants, coalesce(pr.n, 0) AS payload_rows, coalesce(sr.n, 0) AS stored_rows
 FROM v LEFT JOIN pr USING (rk) LEFT JOIN sr USING (rk)
 """
+
+# One typed row per element of every flat payload whose body is a JSON array of objects.
+SHRED_FLAT_PAYLOADS_SQL = """
+WITH p AS (
+  SELECT payload_id, region, json_extract(body, '$[*]') AS els
+  FROM word_payloads
+  WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+),
+objects AS (
+  SELECT * FROM p WHERE coalesce(list_bool_and(list_transform(els, lambda x: json_type(x) = 'OBJECT')), true)
+),
+e AS (
+  SELECT payload_id, region, unnest(els) AS el, generate_subscripts(els, 1) - 1 AS element_index FROM objects
+)
+SELECT payload_id, CAST(element_index AS INTEGER) AS element_index, region,
+       CASE WHEN json_type(el, '$.number') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(el, '$.number') AS INTEGER)
+            WHEN json_type(el, '$.number') = 'VARCHAR' AND regexp_full_match(json_extract_string(el, '$.number'), '-?[0-9]+')
+            THEN TRY_CAST(json_extract_string(el, '$.number') AS INTEGER) END AS number,
+       substr(json_extract_string(el, '$.word'), 1, 20) AS word
+FROM e
+"""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from itertools import combinations
 
+import pytest
+
 from shredlake.plans import cluster_jobs as KJ
 from shredlake.plans import customer_jobs as CJ
 from shredlake.plans import customer_load as L
@@ -45,11 +47,8 @@ def test_stopped_table_write_stays_invisible(spark):
 
     tables = {n: spark.createDataFrame([(i, n) for i in range(5)], "id int, name string") for n in ["A", "B", "C"]}
     stopped = new_folder(spark, "test-stopped")
-    try:
+    with pytest.raises(store.LoadStopped):
         store.write_tables(tables, stopped, stop_after=2)
-        raise AssertionError("the write should have stopped")
-    except store.LoadStopped:
-        pass
     assert not store.is_committed(spark, stopped)
     done = store.write_tables(tables, new_folder(spark, "test-written"))
     back = store.read_tables(spark, done, ["A", "B", "C"])
