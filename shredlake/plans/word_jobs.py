@@ -264,3 +264,37 @@ SELECT payload_id, CAST(element_index AS INTEGER) AS element_index, region,
        substr(json_extract_string(el, '$.word'), 1, 20) AS word
 FROM e
 """
+
+# One row per sequence element of every region object of every nested payload whose body is a
+# JSON array of objects; a region object without a non-empty sequence array gives one row of NULLs.
+FLATTEN_REGION_PAYLOADS_SQL = """
+WITH p AS (
+  SELECT payload_id, json_extract(body, '$[*]') AS docs
+  FROM region_payloads
+  WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+),
+objects AS (
+  SELECT * FROM p WHERE coalesce(list_bool_and(list_transform(docs, lambda x: json_type(x) = 'OBJECT')), true)
+),
+r AS (
+  SELECT payload_id, unnest(docs) AS d, generate_subscripts(docs, 1) - 1 AS doc_index FROM objects
+),
+s AS (
+  SELECT payload_id, doc_index, substr(json_extract_string(d, '$.region'), 1, 30) AS region,
+         CASE WHEN json_type(d, '$.sequence') = 'ARRAY' AND json_array_length(d, '$.sequence') > 0
+              THEN json_extract(d, '$.sequence[*]') END AS seq
+  FROM r
+),
+e AS (
+  SELECT payload_id, doc_index, region, unnest(seq) AS el, generate_subscripts(seq, 1) - 1 AS element_index
+  FROM s WHERE seq IS NOT NULL
+  UNION ALL
+  SELECT payload_id, doc_index, region, CAST(NULL AS JSON) AS el, NULL AS element_index FROM s WHERE seq IS NULL
+)
+SELECT payload_id, CAST(doc_index AS INTEGER) AS doc_index, CAST(element_index AS INTEGER) AS element_index, region,
+       CASE WHEN json_type(el, '$.number') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(el, '$.number') AS INTEGER)
+            WHEN json_type(el, '$.number') = 'VARCHAR' AND regexp_full_match(json_extract_string(el, '$.number'), '-?[0-9]+')
+            THEN TRY_CAST(json_extract_string(el, '$.number') AS INTEGER) END AS number,
+       substr(json_extract_string(el, '$.word'), 1, 30) AS word
+FROM e
+"""
