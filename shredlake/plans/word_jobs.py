@@ -298,3 +298,14 @@ SELECT payload_id, CAST(doc_index AS INTEGER) AS doc_index, CAST(element_index A
        substr(json_extract_string(el, '$.word'), 1, 30) AS word
 FROM e
 """
+
+# Flattened nested rows with region, number and word all set, one row per group of rows equal
+# ignoring case and trailing spaces, with the binary-smallest spellings and the group's size.
+DISTINCT_SHREDDED_WORDS_SQL = (
+    "WITH f AS (" + FLATTEN_REGION_PAYLOADS_SQL + """)
+SELECT min(region) AS region, number, min(word) AS word, count(*) AS occurrences
+FROM f
+WHERE region IS NOT NULL AND number IS NOT NULL AND word IS NOT NULL
+GROUP BY lower(rtrim(region, ' ')), number, lower(rtrim(word, ' '))
+"""
+)
