@@ -309,3 +309,62 @@ WHERE region IS NOT NULL AND number IS NOT NULL AND word IS NOT NULL
 GROUP BY lower(rtrim(region, ' ')), number, lower(rtrim(word, ' '))
 """
 )
+
+# Exporting the stored table and shredding the export gives the stored rows back exactly.
+ROUNDTRIP_EXPORT_SHRED_SQL = """
+SELECT region, number, word FROM counting_words
+"""
+
+# Per payload and number, the distinct words (smallest spelling per group of equal spellings)
+# when there are at least two.
+CONFLICTING_SOURCE_KEYS_SQL = "WITH f AS (" + SHRED_FLAT_PAYLOADS_SQL + """),
+g AS (
+  SELECT payload_id, number, min(region) AS region, min(word) AS word
+  FROM f WHERE number IS NOT NULL AND word IS NOT NULL
+  GROUP BY payload_id, number, lower(rtrim(word, ' '))
+)
+SELECT payload_id, number, min(region) AS region, list_sort(list(word)) AS words, CAST(count(*) AS INTEGER) AS word_count
+FROM g GROUP BY payload_id, number HAVING count(*) >= 2
+"""
+
+# Shredded payload elements whose non-null word differs from the stored word of the same key.
+CHANGED_WORD_ROWS_SQL = "WITH f AS (" + SHRED_FLAT_PAYLOADS_SQL + """),
+e AS (
+  SELECT DISTINCT payload_id, number, word AS new_word, region
+  FROM f WHERE word IS NOT NULL AND number IS NOT NULL AND region IS NOT NULL
+)
+SELECT e.payload_id, e.number, e.new_word, e.region, c.word AS stored_word
+FROM e JOIN counting_words c ON c.number = e.number AND lower(rtrim(c.region, ' ')) = lower(rtrim(e.region, ' '))
+WHERE c.word IS NOT NULL AND lower(rtrim(c.word, ' ')) <> lower(rtrim(e.new_word, ' '))
+"""
+
+# One profile row per flat payload: parse result, size, repeats, missing values and conflicts.
+PAYLOAD_QUALITY_REPORT_SQL = "WITH f AS (" + SHRED_FLAT_PAYLOADS_SQL + """),
+per AS (
+  SELECT payload_id, count(*) AS elements,
+         count(DISTINCT {'n': number, 'w': lower(rtrim(word, ' '))}) AS distinct_elements,
+         count(*) FILTER (WHERE number IS NULL) AS null_numbers,
+         count(*) FILTER (WHERE word IS NULL) AS null_words
+  FROM f GROUP BY payload_id
+),
+conf AS (
+  SELECT payload_id, count(*) AS conflicting_numbers FROM (
+    SELECT payload_id, number FROM f WHERE number IS NOT NULL AND word IS NOT NULL
+    GROUP BY payload_id, number HAVING count(DISTINCT lower(rtrim(word, ' '))) >= 2
+  ) GROUP BY payload_id
+),
+p AS (
+  SELECT payload_id,
+         CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY'
+              THEN coalesce(list_bool_and(list_transform(json_extract(body, '$[*]'), lambda x: json_type(x) = 'OBJECT')), true)
+              ELSE false END AS parses
+  FROM word_payloads
+)
+SELECT p.payload_id, p.parses,
+       CAST(coalesce(per.elements, 0) AS INTEGER) AS elements,
+       CAST(coalesce(per.distinct_elements, 0) AS INTEGER) AS distinct_elements,
+       CAST(coalesce(per.null_numbers, 0) AS INTEGER) AS null_numbers,
+       CAST(coalesce(per.null_words, 0) AS INTEGER) AS null_words,
+       CAST(coalesce(conf.conflicting_numbers, 0) AS INTEGER) AS conflicting_numbers
+FROM p LEFT JOIN per USING (payload_id) LEFT JOIN conf USING (payload_id)
+"""
