@@ -439,3 +439,38 @@ def note_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def person_json_export(spark: SparkSession, folder: str) -> DataFrame:
     return R.person_json_export(normalized_tables(spark, folder))
+
+
+# Reference SQL (DuckDB dialect, input tables as views named after them): counties (cut to 40
+# characters) over 30 and note texts over 4,000 code points, trailing spaces removed, in the
+# documents that parse as JSON objects, numbered 0, 1, ... over distinct delivered rows in
+# (batch_no, file_name, position) order.
+CHECK_WIDTH_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (doc_row_id) doc_row_id, batch_no, file_name, position, doc FROM customer_docs
+),
+n AS (
+  SELECT *, row_number() OVER (ORDER BY batch_no NULLS FIRST, file_name NULLS FIRST, position NULLS FIRST, doc_row_id) - 1 AS document_id
+  FROM d
+),
+o AS (
+  SELECT document_id, doc FROM n WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'
+),
+a AS (
+  SELECT document_id, unnest(els) AS e, generate_subscripts(els, 1) - 1 AS element_index
+  FROM (SELECT document_id, json_extract(doc, '$.Addresses[*]') AS els FROM o WHERE json_type(doc, '$.Addresses') = 'ARRAY')
+),
+t AS (
+  SELECT document_id, unnest(els) AS e, generate_subscripts(els, 1) - 1 AS element_index
+  FROM (SELECT document_id, json_extract(doc, '$.Notes[*]') AS els FROM o WHERE json_type(doc, '$.Notes') = 'ARRAY')
+),
+v AS (
+  SELECT document_id, 'County' AS field, element_index, length(rtrim(substr(json_extract_string(e, '$.County'), 1, 40), ' ')) AS len, 30 AS lim
+  FROM a WHERE json_type(e) = 'OBJECT'
+  UNION ALL
+  SELECT document_id, 'Text', element_index, length(rtrim(json_extract_string(e, '$.Text'), ' ')), 4000
+  FROM t WHERE json_type(e) = 'OBJECT'
+)
+SELECT document_id, field, CAST(element_index AS INTEGER) AS element_index, CAST(len AS INTEGER) AS length
+FROM v WHERE len > lim
+"""
