@@ -441,11 +441,10 @@ def person_json_export(spark: SparkSession, folder: str) -> DataFrame:
     return R.person_json_export(normalized_tables(spark, folder))
 
 
-# Reference SQL (DuckDB dialect, input tables as views named after them): counties (cut to 40
-# characters) over 30 and note texts over 4,000 code points, trailing spaces removed, in the
-# documents that parse as JSON objects, numbered 0, 1, ... over distinct delivered rows in
-# (batch_no, file_name, position) order.
-CHECK_WIDTH_SQL = """
+# Reference SQL (DuckDB dialect, input tables as views named after them) for the document
+# checks.  They all start from the documents that parse as JSON objects, numbered 0, 1, ...
+# over distinct delivered rows in (batch_no, file_name, position) order.
+OBJECT_DOCUMENTS_SQL = """
 WITH d AS (
   SELECT DISTINCT ON (doc_row_id) doc_row_id, batch_no, file_name, position, doc FROM customer_docs
 ),
@@ -455,7 +454,11 @@ n AS (
 ),
 o AS (
   SELECT document_id, doc FROM n WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'
-),
+)"""
+
+# Counties (cut to 40 characters) over 30 and note texts over 4,000 code points, trailing
+# spaces removed.
+CHECK_WIDTH_SQL = OBJECT_DOCUMENTS_SQL + """,
 a AS (
   SELECT document_id, unnest(els) AS e, generate_subscripts(els, 1) - 1 AS element_index
   FROM (SELECT document_id, json_extract(doc, '$.Addresses[*]') AS els FROM o WHERE json_type(doc, '$.Addresses') = 'ARRAY')
@@ -474,3 +477,37 @@ v AS (
 SELECT document_id, field, CAST(element_index AS INTEGER) AS element_index, CAST(len AS INTEGER) AS length
 FROM v WHERE len > lim
 """
+
+# Card numbers (cut to 20) repeated within a document, spelling-insensitive, NULL equal to NULL.
+CHECK_UNIQUE_SQL = OBJECT_DOCUMENTS_SQL + """,
+c AS (
+  SELECT document_id, unnest(els) AS e
+  FROM (SELECT document_id, json_extract(doc, '$.Cards[*]') AS els FROM o WHERE json_type(doc, '$.Cards') = 'ARRAY')
+),
+k AS (
+  SELECT document_id, substr(json_extract_string(e, '$.CardNumber'), 1, 20) AS card_number FROM c WHERE json_type(e) = 'OBJECT'
+)
+SELECT document_id, min(card_number) AS card_number, count(*) AS occurrences
+FROM k GROUP BY document_id, lower(rtrim(card_number, ' ')) HAVING count(*) > 1
+"""
+
+# Address elements whose only possible content column, Full Address, is absent or null.
+CHECK_CONDITION_ADDRESS_SQL = OBJECT_DOCUMENTS_SQL + """,
+a AS (
+  SELECT document_id, unnest(els) AS e, generate_subscripts(els, 1) - 1 AS address_index
+  FROM (SELECT document_id, json_extract(doc, '$.Addresses[*]') AS els FROM o WHERE json_type(doc, '$.Addresses') = 'ARRAY')
+)
+SELECT document_id, CAST(address_index AS INTEGER) AS address_index, json_extract_string(e, '$.County') AS county
+FROM a WHERE json_type(e) = 'OBJECT' AND json_extract_string(e, '$."Full Address"') IS NULL
+"""
+
+# The Name object's five parts, read case-sensitively and uncut.
+NAME_OBJECT_FIELDS_SQL = OBJECT_DOCUMENTS_SQL + """
+SELECT document_id,
+       json_extract_string(doc, '$.Name.Title') AS title,
+       json_extract_string(doc, '$.Name."First Name"') AS first_name,
+       json_extract_string(doc, '$.Name."Middle Name"') AS middle_name,
+       json_extract_string(doc, '$.Name."Last Name"') AS last_name,
+       json_extract_string(doc, '$.Name.Suffix') AS suffix
+FROM o WHERE json_type(doc, '$.Name') = 'OBJECT'
+"""
