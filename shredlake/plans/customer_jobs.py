@@ -511,3 +511,48 @@ SELECT document_id,
        json_extract_string(doc, '$.Name.Suffix') AS suffix
 FROM o WHERE json_type(doc, '$.Name') = 'OBJECT'
 """
+
+# Documents missing Full Name or Name (absent or JSON null), or, with Name an object, its First
+# Name or Last Name.  JSON calls are guarded so that no malformed text is ever parsed.
+CHECK_NOT_NULL_SQL = OBJECT_DOCUMENTS_SQL + """,
+m AS (
+  SELECT doc_row_id, document_id,
+         CASE WHEN json_valid(doc) THEN coalesce(json_type(doc, '$."Full Name"'), 'NULL') END AS full_name_type,
+         CASE WHEN json_valid(doc) THEN coalesce(json_type(doc, '$.Name'), 'NULL') END AS name_type,
+         CASE WHEN json_valid(doc) THEN coalesce(json_type(doc, '$.Name."First Name"'), 'NULL') END AS first_type,
+         CASE WHEN json_valid(doc) THEN coalesce(json_type(doc, '$.Name."Last Name"'), 'NULL') END AS last_type
+  FROM n WHERE document_id IN (SELECT document_id FROM o)
+)
+SELECT doc_row_id, 'Full Name' AS missing_key, document_id FROM m WHERE full_name_type = 'NULL'
+UNION ALL
+SELECT doc_row_id, 'Name', document_id FROM m WHERE name_type = 'NULL'
+UNION ALL
+SELECT doc_row_id, 'First Name', document_id FROM m WHERE name_type = 'OBJECT' AND first_type = 'NULL'
+UNION ALL
+SELECT doc_row_id, 'Last Name', document_id FROM m WHERE name_type = 'OBJECT' AND last_type = 'NULL'
+"""
+
+# Card values converted to their target types and widths, with convert_ok false for a date
+# that is present but not a real YYYY-MM-DD date.
+COERCE_CARD_VALUES_SQL = OBJECT_DOCUMENTS_SQL + """,
+c AS (
+  SELECT document_id, unnest(els) AS e, generate_subscripts(els, 1) - 1 AS card_index
+  FROM (SELECT document_id, json_extract(doc, '$.Cards[*]') AS els FROM o WHERE json_type(doc, '$.Cards') = 'ARRAY')
+),
+v AS (
+  SELECT document_id, card_index, json_extract_string(e, '$.CardNumber') AS card_number_raw,
+         json_extract_string(e, '$.ValidFrom') AS vf, json_extract_string(e, '$.ValidTo') AS vt,
+         json_extract_string(e, '$.CVC') AS cvc_raw
+  FROM c WHERE json_type(e) = 'OBJECT'
+),
+t AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(vf, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(vf AS DATE) END AS valid_from,
+         CASE WHEN regexp_full_match(vt, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(vt AS DATE) END AS valid_to
+  FROM v
+)
+SELECT document_id, CAST(card_index AS INTEGER) AS card_index, substr(card_number_raw, 1, 20) AS card_number,
+       valid_from, valid_to, rpad(substr(cvc_raw, 1, 3), 3, ' ') AS cvc,
+       NOT ((vf IS NOT NULL AND valid_from IS NULL) OR (vt IS NOT NULL AND valid_to IS NULL)) AS convert_ok
+FROM t
+"""
