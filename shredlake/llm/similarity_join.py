@@ -5,7 +5,9 @@ shingles are put in one global order, rare ones first, and each document keeps a
 sorted set.  Two sets that are similar enough share at least L shingles within prefixes that
 are L - 1 longer than the shortest safe prefix.  Every document picks its own L: the longer
 prefix costs more index entries but demands more shared entries before a pair is verified, so
-L is the one with the smallest estimated cost.  A pair must share the smaller L of the two.
+L is the one with the smallest estimated cost.  A pair must share the smaller L of the two, and
+more where its sizes leave less room for differences.  Of a pair, the shorter document needs
+only the brief part of its prefix, because it can't be similar to a longer one otherwise.
 
 Only connectivity is wanted, so the pairs within a large group of near copies aren't listed.
 In crowded shingles each document is first compared with a few central ones; the full join
@@ -75,12 +77,12 @@ def _profiles(size: int):
 
 
 def _prefixes(size: int, percent: int, frequent):
-    """Per text its number of shingles, its L and its prefix in the global order."""
+    """Per text its number of shingles, its prefix in the global order and that one's brief part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = frequent.value
         for batch in batches:
-            sizes, needs, found = [], [], []
+            sizes, briefs, found = [], [], []
             for words in word_hashes(_texts(batch)):
                 s = shingles(words, size)
                 n = len(s)
@@ -96,12 +98,12 @@ def _prefixes(size: int, percent: int, frequent):
                 steps = np.arange(1, len(met) + 1)
                 need = int(np.argmin(met + 20 * met / steps)) + 1 if n else 1
                 sizes.append(n)
-                needs.append(need)
+                briefs.append(n - -(-2 * percent * n // (100 + percent)) + need)
                 found.append(s[: shortest + need - 1].view(np.int64))
             offsets = np.concatenate(([0], np.cumsum([len(p) for p in found]))).astype(np.int32)
             flat = np.concatenate(found) if found else np.empty(0, dtype=np.int64)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(needs, pa.int32()), lists], ["id", "n", "need", "prefix"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(briefs, pa.int32()), lists], ["id", "n", "brief", "prefix"])
 
     return run
 
@@ -149,41 +151,48 @@ def _close_in_size(percent: int):
     return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
 
 
-def _central_pairs(crowded: DataFrame, percent: int) -> DataFrame:
-    """Each document of a crowded shingle with a few central ones of that shingle.
+def _central_pairs(crowded: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Each document of a crowded shingle with at most three central ones.
 
-    The most central document has most crowded shingles, so it is the least altered copy.
+    The most central document has most crowded shingles, so it is the least altered copy; two
+    random orders give the others.  Of its shingles' first documents in an order, a document
+    takes the very first, so documents with many shingles in common mostly take the same.
     """
     share = crowded.groupBy("id").agg(F.count(F.lit(1)).alias("crowds"))
     rows = crowded.join(share, "id")
-    # The first order is by centrality, the others are random.
-    firsts = [F.col("crowds"), *(F.xxhash64("id", F.lit(k)) for k in range(3))]
-    best = rows.groupBy("shingle").agg(F.array(*(F.max(F.struct(o.alias("order"), "id", "n")) for o in firsts)).alias("central"))
-    pairs = crowded.join(best, "shingle").select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.explode("central").alias("c"))
-    pairs = pairs.select("a", "n_a", F.col("c.id").alias("b"), F.col("c.n").alias("n_b")).where(F.col("a") != F.col("b"))
-    return pairs.where(_close_in_size(percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    orders = [F.col("crowds"), F.xxhash64("id", F.lit(2 * turn)), F.xxhash64("id", F.lit(2 * turn + 1))]
+    first = rows.groupBy("shingle").agg(*(F.max(F.struct(o.alias("order"), "id", "n")).alias(f"c{k}") for k, o in enumerate(orders)))
+    taken = crowded.join(first, "shingle").groupBy(F.col("id").alias("a"), F.col("n").alias("n_a")).agg(F.array(*(F.max(f"c{k}") for k in range(len(orders)))).alias("central"))
+    pairs = taken.select("a", "n_a", F.explode("central").alias("c")).select("a", "n_a", F.col("c.id").alias("b"), F.col("c.n").alias("n_b"))
+    pairs = pairs.where(F.col("a") != F.col("b")).where(_close_in_size(percent))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _open_entries(entries: DataFrame, components: DataFrame | None) -> DataFrame:
     """Entries of the shingles whose documents aren't all connected, with their component, the
-    shingle's most common component and its number of documents."""
+    shingle's most common component, its number of documents and those outside that component."""
     rows = entries.withColumn("component", F.col("id"))
     if components is not None:
         rows = entries.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     sizes = rows.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("size"))
     groups = sizes.groupBy("shingle").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("docs"))
-    groups = groups.where(F.col("docs") > F.col("main.size")).select("shingle", F.col("main.component").alias("main"), "docs")
+    groups = groups.where(F.col("docs") > F.col("main.size")).select("shingle", F.col("main.component").alias("main"), "docs", (F.col("docs") - F.col("main.size")).alias("outside"))
     return rows.join(groups, "shingle")
 
 
 def _all_pairs(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents not connected yet that share enough prefix entries."""
-    a = entries.where("component <> main").select("shingle", "main", *(F.col(c).alias(f"{c}_a") for c in ("id", "n", "need", "component")))
-    b = entries.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "need", "component")))
-    met = a.join(b, "shingle").where("component_a <> component_b and (component_b = main or id_a < id_b)").where(_close_in_size(percent))
+    columns = ("id", "n", "brief", "full", "at", "component")
+    a = entries.where("component <> main").select("shingle", "main", *(F.col(c).alias(f"{c}_a") for c in columns))
+    b = entries.select("shingle", *(F.col(c).alias(f"{c}_b") for c in columns))
+    a_shorter = F.struct("n_a", "id_a") < F.struct("n_b", "id_b")
+    in_brief = F.when(a_shorter, F.col("at_a") < F.col("brief_a")).otherwise(F.col("at_b") < F.col("brief_b"))
+    met = a.join(b, "shingle").where("component_a <> component_b and (component_b = main or id_a < id_b)").where(_close_in_size(percent) & in_brief)
+    # Entries of either part that the other document may lack, given how many it must share.
+    overlap = F.expr(f"({percent} * (n_a + n_b) + {99 + percent}) div {100 + percent}")
+    room = F.when(a_shorter, F.least(F.col("brief_a") - F.col("n_a"), F.col("full_b") - F.col("n_b"))).otherwise(F.least(F.col("full_a") - F.col("n_a"), F.col("brief_b") - F.col("n_b")))
     pair = met.groupBy(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
-    shared = pair.agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("need_a", "need_b")).alias("need"))
-    return shared.where("shared >= need").select("a", "b")
+    return pair.agg(F.count(F.lit(1)).alias("shared"), F.max(overlap + room).alias("needed")).where("shared >= needed").select("a", "b")
 
 
 def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, percent: int = 85) -> DataFrame:
@@ -208,19 +217,21 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     order = np.argsort(known)
     frequent = spark.sparkContext.broadcast((known[order], counts[order]))
 
-    prefixes = texts.mapInArrow(_prefixes(shingle_words, percent, frequent), "id long, n long, need int, prefix array<long>")
+    prefixes = texts.mapInArrow(_prefixes(shingle_words, percent, frequent), "id long, n long, brief int, prefix array<long>")
     kept = prefixes.join(firsts.where("id = first and n > 0").select("id"), "id", "left_semi")
-    entries = kept.select("id", "n", "need", F.explode("prefix").alias("shingle"))
+    entries = kept.select("id", "n", "brief", F.size("prefix").alias("full"), F.posexplode("prefix").alias("at", "shingle"))
     met = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
     entries = freeze(entries.join(met, "shingle"))
 
     links, components = None, None
     crowded = entries.where(F.col("docs") >= _CROWDED).drop("docs")
-    for _ in range(3):
-        still = freeze(_open_entries(crowded, components).where(F.col("docs") >= _CROWDED).select("shingle", "id", "n", "need"))
-        if still.limit(1).count() == 0:
+    for turn in range(4):
+        still = freeze(_open_entries(crowded, components).where(F.col("docs") >= _CROWDED).select("shingle", "id", "n", "outside"))
+        # An entry meets as many others in the full join as there are outside the main component.
+        rows, meetings = still.agg(F.count(F.lit(1)), F.sum("outside")).first()
+        if not rows or meetings <= _CROWDED * rows:
             break
-        new = _verified(texts, _central_pairs(still, percent), shingle_words, percent)
+        new = _verified(texts, _central_pairs(still, percent, turn), shingle_words, percent)
         links = new if links is None else links.union(new)
         components = linked_components(links)
     rest = _verified(texts, freeze(_all_pairs(_open_entries(entries.drop("docs"), components), percent)), shingle_words, percent)
