@@ -39,7 +39,7 @@ def identities(accepted: DataFrame) -> DataFrame:
 
 
 def household_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return households(CJ.normalized_tables(spark, folder))
+    return households(CJ.loaded_tables(spark, folder))
 
 
 def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,6 +48,6 @@ def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_notes(spark: SparkSession, folder: str) -> DataFrame:
     """Stored notes whose 3-word shingle sets have Jaccard similarity of at least 0.7."""
-    notes = CJ.normalized_tables(spark, folder)["Note"]
+    notes = CJ.loaded_tables(spark, folder)["Note"]
     pairs = near_duplicate_pairs(notes, "note_id", "note", threshold=0.7)
     return pairs.select(F.col("id_a").alias("note_id_a"), F.col("id_b").alias("note_id_b"))

@@ -1,9 +1,8 @@
 """Customer document jobs over a data folder holding ``customer_docs`` (and ``customer_files``).
 
 Each public function takes (spark, data_folder) and returns a DataFrame.  Jobs that write
-tables put them in a new folder under the session's shared checkpoint folder.  The documents
-of one data folder are numbered, parsed and judged once per Spark application and reused by
-every job that needs them.
+tables put them in a new folder under the session's shared checkpoint folder.  Every call
+reads its input anew, so a job always answers for the documents that are there now.
 """
 
 from __future__ import annotations
@@ -28,9 +27,6 @@ from shredlake.workspace import new_folder
 LOAD_TS = dt.datetime(2027, 1, 4, 0, 0, 0)
 RERUN_TS = dt.datetime(2027, 1, 11, 0, 0, 0)
 
-_PREPARED: dict[tuple[str, str, str], DataFrame] = {}
-_LOADED: dict[tuple[str, str], dict[str, DataFrame]] = {}
-
 
 class ConstraintViolation(RuntimeError):
     """A load whose tables break a declared constraint; nothing was written."""
@@ -40,13 +36,6 @@ class ConstraintViolation(RuntimeError):
         super().__init__("constraint violations: " + ", ".join(f"{t}.{c}={n}" for t, c, n in violations))
 
 
-def _memo(spark: SparkSession, folder: str, kind: str, build) -> DataFrame:
-    key = (spark.sparkContext.applicationId, folder, kind)
-    if key not in _PREPARED:
-        _PREPARED[key] = build()
-    return _PREPARED[key]
-
-
 def judged_documents(customer_docs: DataFrame) -> DataFrame:
     """Distinct delivered rows, numbered, parsed and judged, written once as a table.
 
@@ -61,8 +50,8 @@ def judged_documents(customer_docs: DataFrame) -> DataFrame:
 
 
 def documents_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Judged documents of ``<folder>/customer_docs.parquet`` (built once per application)."""
-    return _memo(spark, folder, "docs", lambda: judged_documents(read_table(spark, folder, "customer_docs")))
+    """Judged documents of ``<folder>/customer_docs.parquet``."""
+    return judged_documents(read_table(spark, folder, "customer_docs"))
 
 
 def accepted_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,58 +84,86 @@ def stage_documents(spark: SparkSession, folder: str) -> DataFrame:
 # ---- single-table loads into empty tables ----
 
 
-def load_persons(spark: SparkSession, folder: str) -> DataFrame:
-    return L.load_persons(accepted_of(spark, folder), None, LOAD_TS).drop(L.BATCH)
+class LoadedTables(dict[str, DataFrame]):
+    """The tables that a load of ``docs`` into empty ones gives, by name.
+
+    Each is built when it is first asked for, so a job pays only for the tables it reads.
+    """
+
+    def __init__(self, docs: DataFrame, load_ts: dt.datetime = LOAD_TS):
+        super().__init__()
+        self.docs, self.load_ts = docs, load_ts
+
+    def __missing__(self, name: str) -> DataFrame:
+        single = {
+            "Person": L.load_persons, "Note": L.load_notes, "AddressType": L.load_address_types, "Address": L.load_addresses,
+            "CreditCard": L.load_cards, "EmailAddress": L.load_emails, "PhoneType": L.load_phone_types, "Phone": L.load_phones,
+        }
+        if name == "NotePerson":
+            new = L.load_note_links(self.docs, self["Note"], None, self.load_ts)
+        elif name == "Abode":
+            new = L.load_abodes(self.docs, self["Address"], None, self.load_ts)
+        else:
+            new = single[name](self.docs, None, self.load_ts)
+        self[name] = new
+        return new
+
 
+def loaded_tables(spark: SparkSession, folder: str) -> LoadedTables:
+    """The tables of a load of the accepted documents of ``customer_docs``."""
+    return LoadedTables(accepted_of(spark, folder))
 
-def _notes(spark: SparkSession, folder: str) -> DataFrame:
-    return _memo(spark, folder, "notes", lambda: L.load_notes(accepted_of(spark, folder), None, LOAD_TS))
+
+def _stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Load one table, write and commit it, and return what was written."""
+    table = loaded_tables(spark, folder)[name].select(L.COLUMNS[name])
+    out = store.write_tables({name: table}, new_folder(spark, "load"))
+    return store.read_tables(spark, out, [name])[name]
+
+
+def load_persons(spark: SparkSession, folder: str) -> DataFrame:
+    return _stored(spark, folder, "Person")
 
 
 def load_notes(spark: SparkSession, folder: str) -> DataFrame:
-    return _notes(spark, folder).select("note_id", "note", "note_start", "insertion_date")
+    return _stored(spark, folder, "Note").select("note_id", "note", "note_start", "insertion_date")
 
 
 def load_note_links(spark: SparkSession, folder: str) -> DataFrame:
-    return L.load_note_links(accepted_of(spark, folder), _notes(spark, folder), None, LOAD_TS).select(
-        "note_customer_id", "person_id", "note_id", "insertion_date"
-    )
+    return _stored(spark, folder, "NotePerson").select("note_customer_id", "person_id", "note_id", "insertion_date")
 
 
 def unlinked_notes(spark: SparkSession, folder: str) -> DataFrame:
-    return L.unlinked_notes(accepted_of(spark, folder), _notes(spark, folder))
+    tables = loaded_tables(spark, folder)
+    return L.unlinked_notes(tables.docs, tables["Note"])
 
 
 def load_address_types(spark: SparkSession, folder: str) -> DataFrame:
-    return L.load_address_types(accepted_of(spark, folder), None, LOAD_TS).drop(L.BATCH)
-
-
-def _addresses(spark: SparkSession, folder: str) -> DataFrame:
-    return _memo(spark, folder, "addresses", lambda: L.load_addresses(accepted_of(spark, folder), None, LOAD_TS))
+    return _stored(spark, folder, "AddressType")
 
 
 def load_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    return _addresses(spark, folder).drop(L.BATCH)
+    return _stored(spark, folder, "Address")
 
 
 def load_abodes(spark: SparkSession, folder: str) -> DataFrame:
-    return L.load_abodes(accepted_of(spark, folder), _addresses(spark, folder), None, LOAD_TS).drop(L.BATCH)
+    return _stored(spark, folder, "Abode")
 
 
 def load_cards(spark: SparkSession, folder: str) -> DataFrame:
-    return L.load_cards(accepted_of(spark, folder), None, LOAD_TS).drop(L.BATCH)
+    return _stored(spark, folder, "CreditCard")
 
 
 def load_emails(spark: SparkSession, folder: str) -> DataFrame:
-    return L.load_emails(accepted_of(spark, folder), None, LOAD_TS).drop(L.BATCH)
+    return _stored(spark, folder, "EmailAddress")
 
 
 def load_phone_types(spark: SparkSession, folder: str) -> DataFrame:
-    return L.load_phone_types(accepted_of(spark, folder), None, LOAD_TS).drop(L.BATCH)
+    return _stored(spark, folder, "PhoneType")
 
 
 def load_phones(spark: SparkSession, folder: str) -> DataFrame:
-    return L.load_phones(accepted_of(spark, folder), None, LOAD_TS).drop(L.BATCH)
+    return _stored(spark, folder, "Phone")
 
 
 # ---- the whole load ----
@@ -163,19 +180,19 @@ def run_load(
 ) -> dict[str, DataFrame]:
     """Load the accepted documents into the ten tables, validate them, and write them together.
 
-    Writes the quarantine and staging tables, then, only if no constraint is violated, the ten
-    tables and their commit record.  Returns the written tables.
+    Nothing is written if a constraint is violated; else the quarantine and staging tables, the
+    ten tables and their commit record.  Returns the written tables.
     """
     spark = judged.sparkSession
-    D.quarantine(judged, key).write.parquet(f"{out_folder}/quarantine")
     docs = D.accepted(judged)
-    D.staging_rows(docs, key).write.parquet(f"{out_folder}/staging")
     # Held in executor memory (spilling to disk) so validation and the writes compute each table once.
     tables = {t: df.persist(StorageLevel.MEMORY_AND_DISK) for t, df in L.load_all(docs, stored, load_ts).items()}
     try:
         violations = violation_list(tables)
         if violations:
             raise ConstraintViolation(violations)
+        D.quarantine(judged, key).write.parquet(f"{out_folder}/quarantine")
+        D.staging_rows(docs, key).write.parquet(f"{out_folder}/staging")
         store.write_tables(tables, f"{out_folder}/tables", record, stop_after)
     finally:
         for df in tables.values():
@@ -184,11 +201,8 @@ def run_load(
 
 
 def normalized_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The ten tables of the whole load of ``customer_docs`` (loaded once per application)."""
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _LOADED:
-        _LOADED[key] = run_load(documents_of(spark, folder), new_folder(spark, "normalize"), LOAD_TS)
-    return _LOADED[key]
+    """The ten tables written by the whole load of ``customer_docs``."""
+    return run_load(documents_of(spark, folder), new_folder(spark, "normalize"), LOAD_TS)
 
 
 def normalize_collection(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,8 +262,9 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     """Child rows whose person is missing from Person because their document was rejected."""
-    docs = parsed_of(spark, folder)
-    persons = L.load_persons(accepted_of(spark, folder), None, LOAD_TS).select("person_id")
+    judged = documents_of(spark, folder)
+    docs = D.parsed_objects(judged)
+    persons = L.load_persons(D.accepted(judged), None, LOAD_TS).select("person_id")
     children = [
         ("Abode", D.dated_address_items(docs).select("document_id")),
         ("CreditCard", D.card_elements(docs).select("document_id")),
@@ -398,39 +413,39 @@ def address_county_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def person_profile_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return R.person_profile_summary(normalized_tables(spark, folder))
+    return R.person_profile_summary(loaded_tables(spark, folder))
 
 
 def current_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    return R.current_addresses(normalized_tables(spark, folder))
+    return R.current_addresses(loaded_tables(spark, folder))
 
 
 def shared_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    return R.shared_addresses(normalized_tables(spark, folder))
+    return R.shared_addresses(loaded_tables(spark, folder))
 
 
 def shared_note_usage(spark: SparkSession, folder: str) -> DataFrame:
-    return R.note_usage(normalized_tables(spark, folder))
+    return R.note_usage(loaded_tables(spark, folder))
 
 
 def frequent_note_texts(spark: SparkSession, folder: str) -> DataFrame:
-    return R.frequent_note_texts(normalized_tables(spark, folder))
+    return R.frequent_note_texts(loaded_tables(spark, folder))
 
 
 def email_domain_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return R.email_domain_counts(normalized_tables(spark, folder))
+    return R.email_domain_counts(loaded_tables(spark, folder))
 
 
 def cards_valid_on_date(spark: SparkSession, folder: str) -> DataFrame:
-    return R.cards_valid_on_date(normalized_tables(spark, folder))
+    return R.cards_valid_on_date(loaded_tables(spark, folder))
 
 
 def phone_period_overlaps(spark: SparkSession, folder: str) -> DataFrame:
-    return R.phone_period_overlaps(normalized_tables(spark, folder))
+    return R.phone_period_overlaps(loaded_tables(spark, folder))
 
 
 def approx_distinct_persons_by_county(spark: SparkSession, folder: str) -> DataFrame:
-    return R.approx_distinct_persons_by_county(normalized_tables(spark, folder))
+    return R.approx_distinct_persons_by_county(loaded_tables(spark, folder))
 
 
 def note_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -438,7 +453,7 @@ def note_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def person_json_export(spark: SparkSession, folder: str) -> DataFrame:
-    return R.person_json_export(normalized_tables(spark, folder))
+    return R.person_json_export(loaded_tables(spark, folder))
 
 
 # Reference SQL (DuckDB dialect, input tables as views named after them) for the document
@@ -512,7 +527,7 @@ SELECT document_id,
 FROM o WHERE json_type(doc, '$.Name') = 'OBJECT'
 """
 
-# Documents missing Full Name or Name (absent or JSON null), or, with Name an object, its First
+# Documents missing Full Name (absent or JSON null) or a Name object, or, with one, its First
 # Name or Last Name.  JSON calls are guarded so that no malformed text is ever parsed.
 CHECK_NOT_NULL_SQL = OBJECT_DOCUMENTS_SQL + """,
 m AS (
@@ -525,7 +540,7 @@ m AS (
 )
 SELECT doc_row_id, 'Full Name' AS missing_key, document_id FROM m WHERE full_name_type = 'NULL'
 UNION ALL
-SELECT doc_row_id, 'Name', document_id FROM m WHERE name_type = 'NULL'
+SELECT doc_row_id, 'Name', document_id FROM m WHERE name_type <> 'OBJECT'
 UNION ALL
 SELECT doc_row_id, 'First Name', document_id FROM m WHERE name_type = 'OBJECT' AND first_type = 'NULL'
 UNION ALL

@@ -50,18 +50,19 @@ def phone_features(docs: DataFrame) -> DataFrame:
     )
 
 
-def _holdout(labelled: DataFrame, share: float, seed: int) -> list[DataFrame]:
-    """Training and held-out rows: a seeded random split, repeatable for the same input."""
-    return labelled.randomSplit([1.0 - share, share], seed=seed)
+def _holdout(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training and held-out rows: documents whose number is divisible by 5 are held out."""
+    held = F.col("document_id") % 5 == 0
+    return labelled.where(~held), labelled.where(held)
 
 
-def predict_phone_types(docs: DataFrame, holdout_share: float = 0.2, seed: int = 7) -> DataFrame:
+def predict_phone_types(docs: DataFrame) -> DataFrame:
     """Predicted type for each dated phone without a type but with a number."""
     rows = phone_features(docs)
     labelled = rows.where(F.col("type_of_phone").isNotNull())
     names = _label_names(labelled, "type_of_phone")
     labelled = labelled.join(names, "_key")
-    train, test = _holdout(labelled, holdout_share, seed)
+    train, test = _holdout(labelled)
     majority = train.groupBy("label").count().orderBy(F.col("count").desc(), F.col("label")).first()["label"]
     votes = {f: _vote(train, f) for f in ("shape", "prefix")}
 
@@ -84,29 +85,25 @@ def address_rows(docs: DataFrame) -> DataFrame:
     )
 
 
-def address_type_model(docs: DataFrame, min_share: float = 0.01, holdout_share: float = 0.2, seed: int = 7) -> DataFrame:
-    """Inferred type for addresses whose type is missing, blank or too rare to be a real type."""
-    return infer_address_types(address_rows(docs), min_share, holdout_share, seed)
+def address_type_model(docs: DataFrame) -> DataFrame:
+    """Inferred type for addresses whose type is missing, blank or too long to be stored."""
+    return infer_address_types(address_rows(docs))
 
 
-def infer_address_types(addresses: DataFrame, min_share: float = 0.01, holdout_share: float = 0.2, seed: int = 7) -> DataFrame:
+def infer_address_types(addresses: DataFrame) -> DataFrame:
     """Fit on the addresses with a usable type and infer one for the rest.
 
-    A type is usable when, compared ignoring case and trailing spaces, it covers at least
-    ``min_share`` of the typed addresses.  The words of the address and county feed a
+    A type is usable when it isn't blank and fits the width of the stored column.  The words of the address and county feed a
     multinomial naive Bayes model; if the most frequent type scores at least as well on the
     held-out rows, that type is given instead.
     """
-    rows = addresses.withColumn("_key", match_key(cut("type", D.ADDRESS_TYPE_WIDTH))).withColumn(
+    fits = F.coalesce((F.rtrim("type") != "") & (F.length(F.rtrim("type")) <= D.ADDRESS_TYPE_WIDTH), F.lit(False))
+    rows = addresses.withColumn("_key", match_key("type")).withColumn(
         "text", F.concat_ws(" ", F.regexp_replace("full_address", r"[0-9]+", " "), F.coalesce("county", F.lit("")))
     )
-    typed = rows.where(F.col("_key").isNotNull() & (F.col("_key") != ""))
-    total = typed.count()
-    shares = typed.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= F.lit(max(1, int(total * min_share))))
-    usable = typed.join(shares.select("_key"), "_key")
+    usable, unusable = rows.where(fits), rows.where(~fits)
     labelled = usable.join(_label_names(usable, "type"), "_key")
-    unusable = rows.join(shares.select("_key"), "_key", "left_anti")
-    train, test = _holdout(labelled, holdout_share, seed)
+    train, test = _holdout(labelled)
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="label", outputCol="y", handleInvalid="skip"),
@@ -132,4 +129,4 @@ def predict_phone_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def infer_address_type(spark: SparkSession, folder: str) -> DataFrame:
-    return address_type_model(CJ.accepted_of(spark, folder))
+    return address_type_model(CJ.parsed_of(spark, folder))

@@ -1,36 +1,20 @@
 """Reading the stored input tables of a data folder.
 
-Tables whose rows carry JSON text are parsed row by row, which is the costliest work of
-most jobs.  A large table is split by its scan into many tasks already; a small one can
-arrive as a single file with one row group, and then one task would parse everything
-while the other cores wait.  Such a table is hash-partitioned on its row key across the
-cluster's cores before any parsing.  The check is on the scan's task count, so at scale the
-extra shuffle never happens.
+Tables whose rows carry whole payloads or files of JSON text are parsed row by row, which is the
+costliest work of most jobs.  Their rows are dealt out by row key before any parsing, however
+the files are cut.  Delivered documents are dealt out anyway when copies are removed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Row key of each table that holds JSON text, used to spread a thinly split scan.
-TEXT_TABLE_KEYS = {
-    "customer_docs": "doc_row_id",
-    "customer_files": "file_name",
-    "word_payloads": "payload_id",
-    "region_payloads": "payload_id",
-}
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """``df`` hash-partitioned on ``key`` over every core when its scan has fewer tasks."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
+# Row key of each table to deal out.
+TEXT_TABLE_KEYS = {"customer_files": "file_name", "word_payloads": "payload_id", "region_payloads": "payload_id"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` stored as ``<folder>/<name>.parquet``."""
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     key = TEXT_TABLE_KEYS.get(name)
-    return spread(df, key) if key else df
+    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key) if key else df

@@ -53,3 +53,13 @@ def test_stopped_table_write_stays_invisible(spark):
     done = store.write_tables(tables, new_folder(spark, "test-written"))
     back = store.read_tables(spark, done, ["A", "B", "C"])
     assert {n: df.count() for n, df in back.items()} == {"A": 5, "B": 5, "C": 5}
+
+
+def test_jobs_follow_changed_input(spark, tiny, tmp_path):
+    docs = spark.read.parquet(f"{tiny}/customer_docs.parquet")
+    folder = str(tmp_path)
+    counts = []
+    for part in (docs.where("batch_no <= 20"), docs):
+        part.write.mode("overwrite").parquet(f"{folder}/customer_docs.parquet")
+        counts.append((CJ.stage_documents(spark, folder).count(), CJ.load_persons(spark, folder).count()))
+    assert counts[0][0] == counts[0][1] < counts[1][0] == counts[1][1]
