@@ -11,7 +11,10 @@ only the brief part of its prefix, because it can't be similar to a longer one o
 
 Only connectivity is wanted, so the pairs within a large group of near copies aren't listed.
 In crowded shingles each document is first compared with a few central ones; the full join
-then looks only at pairs that aren't connected yet.  Every such pair is verified exactly.
+then looks only at pairs that aren't connected yet.  Each document has a parity sketch: bit k
+tells whether an odd number of its shingles falls on k.  Two sketches differ in at most as many
+bits as the sets differ in shingles, so pairs whose sketches differ in too many are left out
+without a loss.  Every other pair is verified exactly.
 """
 
 from __future__ import annotations
@@ -32,15 +35,23 @@ _FREQUENT = 1 << 17  # most frequent shingles kept for the order; it decides cos
 _CROWDED = 24  # documents sharing a shingle from which on central ones are compared first
 _LONGEST = 6  # largest L
 _FILTER_BITS = 1 << 24  # size of the hashed filter of documents to verify
+_SKETCH = ["odd_0", "odd_1", "odd_2", "odd_3"]  # columns of 64 sketch bits each
 
 
 def _texts(batch: pa.RecordBatch, column: int = 1) -> list[bytes | None]:
     return batch.column(column).cast(pa.binary()).to_pylist()
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """The parity sketch of a set of shingles."""
+    places = (shingles & np.uint64(64 * len(_SKETCH) - 1)).view(np.int64)
+    return np.packbits(np.bincount(places, minlength=64 * len(_SKETCH)) & 1).view(np.uint64)
+
+
 def _profiles(size: int):
-    """Per text (id, shingles, signature), and per task the shingles seen in several texts."""
-    names = ["id", "n", "sig_a", "sig_b", "shingle", "seen"]
+    """Per text (id, shingles, signature, sketch), and per task the shingles seen in several texts."""
+    names = ["id", "n", "sig_a", "sig_b", *_SKETCH, "shingle", "seen"]
+    width = 3 + len(_SKETCH)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often: dict[int, int] = {}
@@ -56,22 +67,22 @@ def _profiles(size: int):
             rows = []
             for words in word_hashes(_texts(batch)):
                 s = shingles(words, size)
-                rows.append((len(s), int(mix(s).sum(dtype=np.uint64)), int(mix(s * np.uint64(3)).sum(dtype=np.uint64))))
+                rows.append((len(s), int(mix(s).sum(dtype=np.uint64)), int(mix(s * np.uint64(3)).sum(dtype=np.uint64)), *_sketch(s).tolist()))
                 held.append(s)
                 held_size += len(s)
                 if held_size > 2_000_000:
                     fold()
                     held, held_size = [], 0
-            cols = np.array(rows, dtype=np.uint64).reshape(-1, 3).view(np.int64)
+            cols = np.array(rows, dtype=np.uint64).reshape(-1, width).view(np.int64)
             nulls = pa.nulls(len(rows), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(cols[:, k]) for k in range(3)), nulls, nulls], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(cols[:, k]) for k in range(width)), nulls, nulls], names)
         if held:
             fold()
         top = {v: c for v, c in often.items() if c >= _SEEN_OFTEN}
         if top:
             nulls = pa.nulls(len(top), pa.int64())
             keys = np.fromiter(top.keys(), dtype=np.uint64, count=len(top)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([nulls] * 4 + [pa.array(keys), pa.array(list(top.values()), pa.int64())], names)
+            yield pa.RecordBatch.from_arrays([nulls] * (1 + width) + [pa.array(keys), pa.array(list(top.values()), pa.int64())], names)
 
     return run
 
@@ -151,7 +162,13 @@ def _close_in_size(percent: int):
     return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
 
 
-def _central_pairs(crowded: DataFrame, percent: int, turn: int) -> DataFrame:
+def _may_link(percent: int):
+    """Whether the sketches of a and b differ in no more bits than the sets of linked documents may."""
+    bits = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in _SKETCH[1:]), F.bit_count(F.col(f"{_SKETCH[0]}_a").bitwiseXOR(F.col(f"{_SKETCH[0]}_b"))))
+    return (100 + percent) * bits <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+
+
+def _central_pairs(crowded: DataFrame, sketches: DataFrame, percent: int, turn: int) -> DataFrame:
     """Each document of a crowded shingle with at most three central ones.
 
     The most central document has most crowded shingles, so it is the least altered copy; two
@@ -165,6 +182,9 @@ def _central_pairs(crowded: DataFrame, percent: int, turn: int) -> DataFrame:
     taken = crowded.join(first, "shingle").groupBy(F.col("id").alias("a"), F.col("n").alias("n_a")).agg(F.array(*(F.max(f"c{k}") for k in range(len(orders)))).alias("central"))
     pairs = taken.select("a", "n_a", F.explode("central").alias("c")).select("a", "n_a", F.col("c.id").alias("b"), F.col("c.n").alias("n_b"))
     pairs = pairs.where(F.col("a") != F.col("b")).where(_close_in_size(percent))
+    for side in ("a", "b"):
+        pairs = pairs.join(sketches.select(F.col("id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in _SKETCH)), side)
+    pairs = pairs.where(_may_link(percent))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -180,14 +200,15 @@ def _open_entries(entries: DataFrame, components: DataFrame | None) -> DataFrame
     return rows.join(groups, "shingle")
 
 
-def _all_pairs(entries: DataFrame, percent: int) -> DataFrame:
+def _all_pairs(entries: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents not connected yet that share enough prefix entries."""
-    columns = ("id", "n", "brief", "full", "at", "component")
+    columns = ("id", "n", "brief", "full", "at", "component", *_SKETCH)
+    entries = entries.join(sketches, "id")
     a = entries.where("component <> main").select("shingle", "main", *(F.col(c).alias(f"{c}_a") for c in columns))
     b = entries.select("shingle", *(F.col(c).alias(f"{c}_b") for c in columns))
     a_shorter = F.struct("n_a", "id_a") < F.struct("n_b", "id_b")
     in_brief = F.when(a_shorter, F.col("at_a") < F.col("brief_a")).otherwise(F.col("at_b") < F.col("brief_b"))
-    met = a.join(b, "shingle").where("component_a <> component_b and (component_b = main or id_a < id_b)").where(_close_in_size(percent) & in_brief)
+    met = a.join(b, "shingle").where("component_a <> component_b and (component_b = main or id_a < id_b)").where(_close_in_size(percent) & in_brief & _may_link(percent))
     # Entries of either part that the other document may lack, given how many it must share.
     overlap = F.expr(f"({percent} * (n_a + n_b) + {99 + percent}) div {100 + percent}")
     room = F.when(a_shorter, F.least(F.col("brief_a") - F.col("n_a"), F.col("full_b") - F.col("n_b"))).otherwise(F.least(F.col("full_a") - F.col("n_a"), F.col("brief_b") - F.col("n_b")))
@@ -206,8 +227,9 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    profile = freeze(texts.mapInArrow(_profiles(shingle_words), "id long, n long, sig_a long, sig_b long, shingle long, seen long"))
+    profile = freeze(texts.mapInArrow(_profiles(shingle_words), ", ".join(f"{c} long" for c in ("id", "n", "sig_a", "sig_b", *_SKETCH, "shingle", "seen"))))
     docs = profile.where("id is not null").select("id", "n", "sig_a", "sig_b")
+    sketches = profile.where("id is not null").select("id", *_SKETCH).distinct()
     copies = docs.where("n > 0").groupBy("sig_a", "sig_b", "n").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("times"))
     copies = copies.where("times > 1").drop("times")
     firsts = freeze(docs.join(copies, ["sig_a", "sig_b", "n"], "left").select("id", "n", F.coalesce("first", "id").alias("first")))
@@ -231,10 +253,10 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
         rows, meetings = still.agg(F.count(F.lit(1)), F.sum("outside")).first()
         if not rows or meetings <= _CROWDED * rows:
             break
-        new = _verified(texts, _central_pairs(still, percent, turn), shingle_words, percent)
+        new = _verified(texts, _central_pairs(still, sketches, percent, turn), shingle_words, percent)
         links = new if links is None else links.union(new)
         components = linked_components(links)
-    rest = _verified(texts, freeze(_all_pairs(_open_entries(entries.drop("docs"), components), percent)), shingle_words, percent)
+    rest = _verified(texts, freeze(_all_pairs(_open_entries(entries.drop("docs"), components), sketches, percent)), shingle_words, percent)
     components = linked_components(rest if links is None else links.union(rest))
 
     named = firsts.join(components.withColumnRenamed("node", "first"), "first", "left")
