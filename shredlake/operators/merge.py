@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 from shredlake.functions.text import match_key
 from shredlake.workspace import freeze
 
-REASON_BODY = "body is not a JSON array of objects"
-REASON_NUMBER = "element without a number"
-REASON_REGION = "element without a region"
-REASON_CONFLICT = "one number given two different words"
-REASON_UNSTORED_NULL = "null word for a key not yet stored"
+REASON_BODY = "unparsable body"
+REASON_REGION = "missing region"
+REASON_NUMBER = "missing number"
+REASON_CONFLICT = "conflicting numbers"
+REASON_UNSTORED_NULL = "missing word"
 
 
 def _t() -> Column:
@@ -42,7 +42,8 @@ def _t() -> Column:
 def judge_payloads(payloads: DataFrame, elements: DataFrame) -> DataFrame:
     """Payload-level rejection: one row per payload with ``reason`` (NULL when locally valid).
 
-    ``payloads`` has payload_id, sent_at and ``parses``; ``elements`` has payload_id, region,
+    ``payloads`` has payload_id, sent_at, ``parses`` and ``no_region`` (the payload itself names no
+    region where it must, which counts even without elements); ``elements`` has payload_id, region,
     number and word (NULL-padded rows for empty sequences included).
     """
     per_key = elements.groupBy("payload_id", "number", match_key("region").alias("_rk")).agg(
@@ -56,8 +57,8 @@ def judge_payloads(payloads: DataFrame, elements: DataFrame) -> DataFrame:
     judged = payloads.join(per_payload, "payload_id", "left")
     reason = (
         F.when(~F.col("parses"), F.lit(REASON_BODY))
+        .when(F.col("no_region") | (F.col("_null_region") == 1), F.lit(REASON_REGION))
         .when(F.col("_null_number") == 1, F.lit(REASON_NUMBER))
-        .when(F.col("_null_region") == 1, F.lit(REASON_REGION))
         .when(F.col("_conflict") == 1, F.lit(REASON_CONFLICT))
     )
     return judged.select("payload_id", "sent_at", reason.alias("reason"))

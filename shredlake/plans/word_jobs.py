@@ -48,6 +48,21 @@ def insert_missing_words(spark: SparkSession, folder: str) -> DataFrame:
     return write_version(table, rejected, "words-insert")[0]
 
 
+def rejected_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every flat or nested payload that the ordered merges refuse, with the first reason that applies.
+
+    The two kinds are merged separately, each into the stored words, so that senders can mend
+    and resend what was refused.
+    """
+    stored = _t(spark, folder, "counting_words")
+    refused = {
+        "flat": W.upsert_flat(stored, _t(spark, folder, "word_payloads"))[1],
+        "nested": W.upsert_nested(stored, _t(spark, folder, "region_payloads"))[1],
+    }
+    flat, nested = (rows.select(F.lit(kind).alias("payload_kind"), "payload_id", "reason").distinct() for kind, rows in refused.items())
+    return flat.unionByName(nested)
+
+
 def export_counting_json(spark: SparkSession, folder: str) -> DataFrame:
     """Export each region as one JSON document; the documents are written as JSON lines."""
     exported = W.export_regions(_t(spark, folder, "counting_words"))

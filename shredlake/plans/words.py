@@ -7,7 +7,7 @@ narrow generators and merged with ``operators.merge.sequential_upsert``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shredlake.functions import json as J
@@ -65,20 +65,20 @@ def flatten_nested(region_payloads: DataFrame) -> DataFrame:
     )
 
 
-def _payload_heads(payloads: DataFrame) -> DataFrame:
-    return payloads.select("payload_id", "sent_at", array_of_objects("body").isNotNull().alias("parses"))
+def _payload_heads(payloads: DataFrame, no_region: Column) -> DataFrame:
+    return payloads.select("payload_id", "sent_at", array_of_objects("body").isNotNull().alias("parses"), no_region.alias("no_region"))
 
 
 def upsert_flat(stored: DataFrame, word_payloads: DataFrame, insert_only: bool = False) -> tuple[DataFrame, DataFrame]:
     """Merge flat payloads into the word table; returns (table, rejected payloads)."""
     elements = shred_flat(word_payloads).select("payload_id", "region", "number", "word")
-    return M.sequential_upsert(stored, _payload_heads(word_payloads), elements, insert_only)
+    return M.sequential_upsert(stored, _payload_heads(word_payloads, F.col("region").isNull()), elements, insert_only)
 
 
 def upsert_nested(stored: DataFrame, region_payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge nested region payloads into the word table; returns (table, rejected payloads)."""
     elements = flatten_nested(region_payloads).select("payload_id", "region", "number", "word")
-    return M.sequential_upsert(stored, _payload_heads(region_payloads), elements)
+    return M.sequential_upsert(stored, _payload_heads(region_payloads, F.lit(False)), elements)
 
 
 # ---- export ----

@@ -19,26 +19,26 @@ def _mk(s):
 
 
 def _brute(stored, payloads, width=20):
-    """Apply payloads in (sent_at, payload_id) order, each accepted whole or rejected whole."""
+    """Apply payloads in (sent_at, payload_id) order, each accepted whole or rejected with a reason."""
     table = {(_mk(r), n): [r, n, w] for r, n, w in stored}
-    rejected = set()
+    rejected = {}
     for pid, sent, region, elems in sorted(payloads, key=lambda p: (p[1], p[0])):
         if elems is None:
-            rejected.add(pid)
+            rejected[pid] = "unparsable body"
             continue
         elems = [(n, None if w is None else w[:width]) for n, w in elems]
-        if any(n is None for n, _ in elems) or (elems and region is None):
-            rejected.add(pid)
+        if region is None or any(n is None for n, _ in elems):
+            rejected[pid] = "missing region" if region is None else "missing number"
             continue
         by_key: dict = {}
         for n, w in elems:
             by_key.setdefault(n, set()).add(w)
         if any(len({_mk(w) if w is not None else None for w in ws}) > 1 for ws in by_key.values()):
-            rejected.add(pid)
+            rejected[pid] = "conflicting numbers"
             continue
         rk = _mk(region)
         if any(None in ws and (rk, n) not in table for n, ws in by_key.items()):
-            rejected.add(pid)
+            rejected[pid] = "missing word"
             continue
         for n, ws in by_key.items():
             spelled = [w for w in ws if w is not None]
@@ -89,10 +89,7 @@ def test_flat_upsert_equals_one_at_a_time(spark, seed):
     table, rejected = W.upsert_flat(stored_df, payload_df)
     expected_rows, expected_rejected = _brute(stored, [(p[0], p[1], p[2], p[3]) for p in payloads])
     assert sorted(tuple(r) for r in table.select("region", "number", "word").collect()) == expected_rows
-    got_rejected = {r.payload_id for r in rejected.collect()}
-    # Empty payloads change nothing whether or not they are reported.
-    empty = {p[0] for p in payloads if p[3] == []}
-    assert got_rejected - empty == expected_rejected - empty
+    assert {r.payload_id: r.reason for r in rejected.collect()} == expected_rejected
 
 
 def test_nested_upsert_keeps_regions_and_rejects_conflicts(spark):
@@ -107,4 +104,4 @@ def test_nested_upsert_keeps_regions_and_rejects_conflicts(spark):
     payloads = spark.createDataFrame(bodies, "payload_id bigint, sent_at timestamp_ntz, body string")
     table, rejected = W.upsert_nested(stored, payloads)
     assert sorted(tuple(r) for r in table.select("region", "number", "word").collect()) == [("ASH ", 2, "dos"), ("Ash", 1, "uno")]
-    assert {r.payload_id for r in rejected.collect()} == {2, 3}
+    assert {r.payload_id: r.reason for r in rejected.collect()} == {2: "conflicting numbers", 3: "missing number"}
