@@ -245,14 +245,16 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     met = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
     entries = freeze(entries.join(met, "shingle"))
 
-    links, components = None, None
+    links, components, before = None, None, float("inf")
     crowded = entries.where(F.col("docs") >= _CROWDED).drop("docs")
     for turn in range(4):
         still = freeze(_open_entries(crowded, components).where(F.col("docs") >= _CROWDED).select("shingle", "id", "n", "outside"))
         # An entry meets as many others in the full join as there are outside the main component.
         rows, meetings = still.agg(F.count(F.lit(1)), F.sum("outside")).first()
-        if not rows or meetings <= _CROWDED * rows:
+        # Where central documents connect few of the rest, another turn costs more than it saves.
+        if not rows or meetings <= _CROWDED * rows or meetings > 0.75 * before:
             break
+        before = meetings
         new = _verified(texts, _central_pairs(still, sketches, percent, turn), shingle_words, percent)
         links = new if links is None else links.union(new)
         components = linked_components(links)
