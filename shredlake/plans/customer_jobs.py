@@ -81,56 +81,69 @@ def stage_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-# ---- single-table loads into empty tables ----
+# ---- single-table loads ----
 
 
 class LoadedTables(dict[str, DataFrame]):
-    """The tables that a load of ``docs`` into empty ones gives, by name.
+    """The tables after a load of ``docs`` into ``stored`` ones (missing: empty), by name.
 
     Each is built when it is first asked for, so a job pays only for the tables it reads.
+    ``new`` holds the inserted rows of the tables built so far.
     """
 
-    def __init__(self, docs: DataFrame, load_ts: dt.datetime = LOAD_TS):
+    def __init__(self, docs: DataFrame, load_ts: dt.datetime = LOAD_TS, stored: dict[str, DataFrame] | None = None):
         super().__init__()
-        self.docs, self.load_ts = docs, load_ts
+        self.docs, self.load_ts, self.stored = docs, load_ts, stored or {}
+        self.new: dict[str, DataFrame] = {}
 
     def __missing__(self, name: str) -> DataFrame:
         single = {
             "Person": L.load_persons, "Note": L.load_notes, "AddressType": L.load_address_types, "Address": L.load_addresses,
             "CreditCard": L.load_cards, "EmailAddress": L.load_emails, "PhoneType": L.load_phone_types, "Phone": L.load_phones,
         }
+        before = self.stored.get(name)
         if name == "NotePerson":
-            new = L.load_note_links(self.docs, self["Note"], None, self.load_ts)
+            new = L.load_note_links(self.docs, self["Note"], before, self.load_ts)
         elif name == "Abode":
-            new = L.load_abodes(self.docs, self["Address"], None, self.load_ts)
+            new = L.load_abodes(self.docs, self["Address"], before, self.load_ts)
         else:
-            new = single[name](self.docs, None, self.load_ts)
-        self[name] = new
-        return new
+            new = single[name](self.docs, before, self.load_ts)
+        self.new[name] = new.select(L.COLUMNS[name])
+        self[name] = self.new[name] if before is None else before.select(L.COLUMNS[name]).unionByName(self.new[name])
+        return self[name]
 
 
 def loaded_tables(spark: SparkSession, folder: str) -> LoadedTables:
-    """The tables of a load of the accepted documents of ``customer_docs``."""
+    """The tables of a load of the accepted documents of ``customer_docs`` into empty ones."""
     return LoadedTables(accepted_of(spark, folder))
 
 
-def _stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Load one table, write and commit it, and return what was written."""
-    table = loaded_tables(spark, folder)[name].select(L.COLUMNS[name])
-    out = store.write_tables({name: table}, new_folder(spark, "load"))
-    return store.read_tables(spark, out, [name])[name]
+def load_table(spark: SparkSession, folder: str, name: str, tables: str | None = None, load_ts: dt.datetime = LOAD_TS) -> DataFrame:
+    """Insert what is new in ``customer_docs`` into table ``name``; returns the whole stored table.
+
+    ``tables`` is the folder of the stored tables: a later run given the same folder adds only
+    unseen rows and changes no stored one.  Without it the tables start empty, in a new folder.
+    A bridge's new rows are committed together with those of the entity that they refer to.
+    One load at a time may write to a folder.
+    """
+    log = store.VersionLog(spark, tables or new_folder(spark, "load"))
+    stored = {t: df for t in L.TABLES if (df := log.read_all(t)) is not None} if tables else {}
+    loaded = LoadedTables(accepted_of(spark, folder), load_ts, stored)
+    loaded[name]
+    log.commit(loaded.new)
+    return log.read_all(name)
 
 
-def load_persons(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, folder, "Person")
+def load_persons(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    return load_table(spark, folder, "Person", tables)
 
 
-def load_notes(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, folder, "Note").select("note_id", "note", "note_start", "insertion_date")
+def load_notes(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    return load_table(spark, folder, "Note", tables).select("note_id", "note", "note_start", "insertion_date")
 
 
-def load_note_links(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, folder, "NotePerson").select("note_customer_id", "person_id", "note_id", "insertion_date")
+def load_note_links(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    return load_table(spark, folder, "NotePerson", tables).select("note_customer_id", "person_id", "note_id", "insertion_date")
 
 
 def unlinked_notes(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,32 +151,32 @@ def unlinked_notes(spark: SparkSession, folder: str) -> DataFrame:
     return L.unlinked_notes(tables.docs, tables["Note"])
 
 
-def load_address_types(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, folder, "AddressType")
+def load_address_types(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    return load_table(spark, folder, "AddressType", tables)
 
 
-def load_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, folder, "Address")
+def load_addresses(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    return load_table(spark, folder, "Address", tables)
 
 
-def load_abodes(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, folder, "Abode")
+def load_abodes(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    return load_table(spark, folder, "Abode", tables)
 
 
-def load_cards(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, folder, "CreditCard")
+def load_cards(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    return load_table(spark, folder, "CreditCard", tables)
 
 
-def load_emails(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, folder, "EmailAddress")
+def load_emails(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    return load_table(spark, folder, "EmailAddress", tables)
 
 
-def load_phone_types(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, folder, "PhoneType")
+def load_phone_types(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    return load_table(spark, folder, "PhoneType", tables)
 
 
-def load_phones(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored(spark, folder, "Phone")
+def load_phones(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    return load_table(spark, folder, "Phone", tables)
 
 
 # ---- the whole load ----
@@ -388,12 +401,15 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return R.duplicate_deliveries(read_table(spark, folder, "customer_docs"))
 
 
-def account_registry(spark: SparkSession, folder: str) -> DataFrame:
-    """Stable account ids, written so that later runs extend the registry without renumbering."""
-    registry = R.register_accounts(D.deliveries(read_table(spark, folder, "customer_docs")))
-    out = new_folder(spark, "accounts")
-    registry.write.parquet(out)
-    return spark.read.parquet(out).select("account_ref", "account_id", "first_seen", "last_seen", "documents", "batches")
+def account_registry(spark: SparkSession, folder: str, registry: str | None = None) -> DataFrame:
+    """Stable account ids.  ``registry`` is the folder of the stored registry: a later run given
+    the same folder keeps every id and numbers new accounts after them.  Without it the registry
+    starts empty, in a new folder."""
+    log = store.VersionLog(spark, registry or new_folder(spark, "accounts"))
+    stored = log.read(["accounts"]) if registry else None
+    accounts = R.register_accounts(D.deliveries(read_table(spark, folder, "customer_docs")), stored and stored["accounts"])
+    written = log.commit({"accounts": accounts})["accounts"]
+    return written.select("account_ref", "account_id", "first_seen", "last_seen", "documents", "batches")
 
 
 def repeated_document_content(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Window
 
 from shredlake.functions import json as J
 from shredlake.functions.text import cut, match_key
-from shredlake.operators.keys import assign_ids
+from shredlake.operators.keys import assign_ids, max_id
 from shredlake.plans import documents as D
 
 BATCH_ONE_START = dt.datetime(2026, 1, 5, 0, 0, 0)
@@ -53,14 +53,15 @@ def account_summary(deliveries: DataFrame) -> DataFrame:
 
 def register_accounts(deliveries: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The account registry: stored accounts keep their ids, new ones are numbered after them
-    in order of (first_seen, account_ref)."""
+    in order of (first_seen, account_ref).  Stored accounts without deliveries stay as they are."""
     summary = account_summary(deliveries)
     if stored is None:
         return assign_ids(summary, ["first_seen", "account_ref"], "account_id")
     known = summary.join(stored.select("account_ref", "account_id"), "account_ref")
     new = summary.join(stored.select("account_ref"), "account_ref", "left_anti")
-    start = stored.agg(F.max("account_id")).first()[0] or 0
-    return known.unionByName(assign_ids(new, ["first_seen", "account_ref"], "account_id", start_after=int(start)))
+    absent = stored.join(summary.select("account_ref"), "account_ref", "left_anti")
+    added = assign_ids(new, ["first_seen", "account_ref"], "account_id", start_after=max_id(stored, "account_id"))
+    return known.unionByName(absent).unionByName(added)
 
 
 def repeated_document_content(parsed: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ batch-by-batch load restart after the last committed batch.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -86,6 +87,40 @@ def commit_records(spark: SparkSession, pattern: str) -> list[dict]:
     return [json.loads(r.value) for r in rows]
 
 
+class VersionLog:
+    """Committed versions of a set of tables under one root, one folder per commit."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def records(self) -> list[dict]:
+        return commit_records(self.spark, f"{self.root}/v-*")
+
+    def latest(self) -> dict | None:
+        recs = self.records()
+        return max(recs, key=lambda r: r["seq"]) if recs else None
+
+    def has(self, **match) -> bool:
+        return any(all(r.get(k) == v for k, v in match.items()) for r in self.records())
+
+    def commit(self, tables: dict[str, DataFrame], **record) -> dict[str, DataFrame]:
+        latest = self.latest()
+        seq = (latest["seq"] + 1) if latest else 1
+        folder = f"{self.root}/v-{seq:08d}-{uuid.uuid4().hex[:8]}"
+        write_tables(tables, folder, {"seq": seq, "tables": list(tables), **record})
+        return read_tables(self.spark, folder, list(tables))
+
+    def read(self, names: list[str]) -> dict[str, DataFrame] | None:
+        latest = self.latest()
+        return read_tables(self.spark, latest["folder"], names) if latest else None
+
+    def read_all(self, name: str) -> DataFrame | None:
+        """Union of table ``name`` over every committed version that has it (an append-only log)."""
+        folders = [f"{r['folder']}/{name}" for r in self.records() if name in r["tables"]]
+        return self.spark.read.parquet(*folders) if folders else None
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table: table_name and row_count."""
     spark = next(iter(tables.values())).sparkSession

@@ -9,7 +9,6 @@ exactly-once results across restarts.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,41 +41,6 @@ def run_until_drained(stream: DataFrame, handler: Callable[[DataFrame, int], Non
     query.awaitTermination()
 
 
-class VersionLog:
-    """Committed versions of a set of tables under one root, one folder per commit."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def records(self) -> list[dict]:
-        return store.commit_records(self.spark, f"{self.root}/v-*")
-
-    def latest(self) -> dict | None:
-        recs = self.records()
-        return max(recs, key=lambda r: r["seq"]) if recs else None
-
-    def has(self, **match) -> bool:
-        return any(all(r.get(k) == v for k, v in match.items()) for r in self.records())
-
-    def commit(self, tables: dict[str, DataFrame], **record) -> dict[str, DataFrame]:
-        latest = self.latest()
-        seq = (latest["seq"] + 1) if latest else 1
-        folder = f"{self.root}/v-{seq:08d}-{uuid.uuid4().hex[:8]}"
-        store.write_tables(tables, folder, {"seq": seq, **record})
-        return store.read_tables(self.spark, folder, list(tables))
-
-    def read(self, names: list[str]) -> dict[str, DataFrame] | None:
-        latest = self.latest()
-        return store.read_tables(self.spark, latest["folder"], names) if latest else None
-
-    def read_all(self, name: str) -> DataFrame | None:
-        """Union of table ``name`` over every committed version (an append-only log)."""
-        if not self.records():
-            return None
-        return self.spark.read.parquet(*[f"{r['folder']}/{name}" for r in self.records()])
-
-
 # ---- word payload merges ----
 
 
@@ -85,7 +49,7 @@ def _ids_schema() -> T.StructType:
 
 
 def word_merge_handler(
-    log: VersionLog, stored: DataFrame, merge: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+    log: store.VersionLog, stored: DataFrame, merge: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 ) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler merging each micro-batch of payloads into the latest table version."""
 
@@ -106,7 +70,7 @@ def word_merge_handler(
 
 def stream_word_merge(spark: SparkSession, folder: str, source: str, merge, max_files: int | None = None) -> DataFrame:
     root = new_folder(spark, f"stream-{source}")
-    log = VersionLog(spark, f"{root}/versions")
+    log = store.VersionLog(spark, f"{root}/versions")
     stored = read_table(spark, folder, "counting_words")
     stream = table_stream(spark, folder, source, max_files)
     handler = word_merge_handler(log, stored, merge)
@@ -191,7 +155,7 @@ def stream_quarantine_documents(spark: SparkSession, folder: str) -> DataFrame:
 def stream_weekly_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Documents per week of writing, late arrivals kept for five weeks past their week."""
     root = new_folder(spark, "stream-weeks")
-    log = VersionLog(spark, f"{root}/versions")
+    log = store.VersionLog(spark, f"{root}/versions")
     week_one = F.lit(BATCH_ONE_START).cast("timestamp_ntz")
 
     def build() -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 from itertools import combinations
 
 import pytest
@@ -63,3 +65,64 @@ def test_jobs_follow_changed_input(spark, tiny, tmp_path):
         part.write.mode("overwrite").parquet(f"{folder}/customer_docs.parquet")
         counts.append((CJ.stage_documents(spark, folder).count(), CJ.load_persons(spark, folder).count()))
     assert counts[0][0] == counts[0][1] < counts[1][0] == counts[1][1]
+
+
+# Made-up customers: the second collection has one more document than the first.
+_FIRST = {
+    "Full Name": "Ada Moss", "Name": {"First Name": "Ada", "Last Name": "Moss"},
+    "Addresses": [{"type": "home", "Full Address": "1 Elm Road", "County": "Kent", "Dates": {"Moved In": "2020-01-01T00:00:00"}}],
+    "Cards": [{"CardNumber": "1111", "ValidFrom": "2020-01-01", "ValidTo": "2024-01-01", "CVC": "7"}],
+    "Notes": [{"Text": "Prefers letters", "Date": "2020-01-01"}],
+}
+_SECOND = {
+    "Full Name": "Bo Reed", "Name": {"Title": "Dr", "First Name": "Bo", "Last Name": "Reed"},
+    "Addresses": [{"type": "HOME ", "Full Address": "1 ELM ROAD", "County": "Kent", "Dates": [{"Moved In": "2021-01-01T00:00:00"}]},
+                  {"type": "work", "Full Address": "2 Oak Lane", "County": "Surrey", "Dates": {"Moved In": "2021-01-01T00:00:00"}}],
+    "Cards": [{"CardNumber": "1111", "ValidFrom": "2021-01-01", "ValidTo": "2025-01-01", "CVC": "012"}],
+    "Notes": [{"Text": "prefers letters ", "Date": None}, {"Text": "Calls at noon", "Date": None}],
+}
+
+
+def _deliver(spark, folder, documents):
+    rows = [(k + 1, k + 1, "in.json", 0, f"ACC-{k}", dt.datetime(2026, 1, 5 + k), json.dumps(d)) for k, d in enumerate(documents)]
+    schema = "doc_row_id long, batch_no int, file_name string, position int, account_ref string, sent_at timestamp_ntz, doc string"
+    spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{folder}/customer_docs.parquet")
+
+
+def test_later_runs_extend_stored_tables(spark, tmp_path):
+    folder, tables = str(tmp_path), new_folder(spark, "test-extended")
+
+    def load(job):
+        return sorted(tuple(r)[:-1] for r in job(spark, folder, tables).collect())
+
+    jobs = [CJ.load_persons, CJ.load_note_links, CJ.load_abodes, CJ.load_addresses, CJ.load_cards, CJ.load_address_types]
+    _deliver(spark, folder, [_FIRST])
+    moved = [dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1)]
+    first = [load(job) for job in jobs]
+    assert first == [
+        [(0, None, "Ada", None, "Moss", None, "Ada Moss")],
+        [(1, 0, 1)],
+        [(1, 0, 1, "home", moved[0], None)],
+        [(1, "1 Elm Road", "Kent", None, None, None, None)],
+        [(1, 0, "1111", dt.date(2020, 1, 1), dt.date(2024, 1, 1), "7  ")],
+        [("home",)],
+    ]
+    _deliver(spark, folder, [_FIRST, _SECOND])
+    added = [
+        [(1, "Dr", "Bo", None, "Reed", None, "Dr Bo Reed")],
+        [(2, 1, 1), (3, 1, 2)],
+        [(2, 1, 1, "HOME ", moved[1], None), (3, 1, 2, "work", moved[1], None)],
+        [(2, "2 Oak Lane", "Surrey", None, None, None, None)],
+        [(2, 1, "1111", dt.date(2021, 1, 1), dt.date(2025, 1, 1), "012")],
+        [("work",)],
+    ]
+    assert [load(job) for job in jobs] == [old + new for old, new in zip(first, added)]
+
+
+def test_account_ids_stay_when_the_registry_grows(spark, tmp_path):
+    folder, registry = str(tmp_path), new_folder(spark, "test-registry")
+    ids = []
+    for documents in ([_FIRST], [_FIRST, _SECOND], [_FIRST]):
+        _deliver(spark, folder, documents)
+        ids.append({r.account_ref: r.account_id for r in CJ.account_registry(spark, folder, registry).collect()})
+    assert ids == [{"ACC-0": 1}, {"ACC-0": 1, "ACC-1": 2}, {"ACC-0": 1, "ACC-1": 2}]
