@@ -4,7 +4,8 @@ Equal vectors are searched once and share their result.  Every vector is listed
 nearest centroid, and near a boundary under a few more.  Long lists are split into chunks, so a
 dense region isn't one task.  The centroids are found by walking a graph that links each to its
 neighbours.  A query visits the lists whose centroid isn't much farther away than the nearest;
-how much is fitted on a sample so that the wanted share of true neighbours is found.
+how much is fitted on a sample so that the wanted share of true neighbours is found.  Where those
+lists hold too few vectors, as around a small isolated group, it goes on to the next nearest.
 """
 
 from __future__ import annotations
@@ -81,10 +82,20 @@ class CentroidGraph:
             out.append(np.array(kept))
         return out
 
-    def visited(self, queries: np.ndarray) -> list[np.ndarray]:
-        """Lists that each query visits."""
+    def visited(self, queries: np.ndarray, held: np.ndarray, top: int) -> list[np.ndarray]:
+        """Lists that each query visits: together they hold more than ``top`` vectors, or are all.
+
+        ``held`` counts each vector in its nearest list only, so sums count none twice.
+        """
         ids, far = self.search(queries, self.width)
-        return [near[d <= self.ratio * d[0]] for near, d in zip(ids, far)]
+        out = [near[d <= self.ratio * d[0]] for near, d in zip(ids, far)]
+        short = [k for k, near in enumerate(out) if held[near].sum() <= top]
+        if short:
+            far = (self.centroids**2).sum(axis=1) - 2 * queries[short] @ self.centroids.T
+            for k, near in zip(short, np.argsort(far, axis=1, kind="stable")):
+                enough = np.searchsorted(held[near].cumsum(), top, side="right") + 1
+                out[k] = np.union1d(out[k], near[:enough])
+        return out
 
     def raised(self, vectors: np.ndarray) -> np.ndarray:
         """One more coordinate gives all vectors one length; then nearest means largest product."""
@@ -163,7 +174,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, top: int = 20, id_co
         return spark.createDataFrame([], schema)
     drawn = distinct.select("id", "v").orderBy(F.xxhash64("id")).limit(sample).toPandas()
     centroids = min(most_centroids, max(1, total // list_size), max(1, len(drawn) // 8))
-    shared = spark.sparkContext.broadcast(build_graph(np.array(drawn["v"].tolist()), norm, centroids, top, recall))
+    graph = build_graph(np.array(drawn["v"].tolist()), norm, centroids, top, recall)
+    shared = spark.sparkContext.broadcast(graph)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -171,13 +183,14 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, top: int = 20, id_co
                 batch = whole.slice(at, 1024)
                 lists = shared.value.lists(shared.value.raised(_matrix(batch.column("v"))))
                 row = np.repeat(np.arange(len(batch)), [len(x) for x in lists])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(lists).astype(np.int32)), *batch.take(pa.array(row)).columns], ["list", "id", "v", "ids"])
+                nearest = np.diff(row, prepend=-1) > 0
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(lists).astype(np.int32)), pa.array(nearest), *batch.take(pa.array(row)).columns], ["list", "nearest", "id", "v", "ids"])
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, len(whole), 256):
                 batch = whole.slice(at, 256)
-                lists = shared.value.visited(shared.value.scaled(_matrix(batch.column("v"))))
+                lists = shared.value.visited(shared.value.scaled(_matrix(batch.column("v"))), held.value, top)
                 row = np.repeat(np.arange(len(batch)), [len(x) for x in lists])
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(lists).astype(np.int32)), *batch.take(pa.array(row)).columns], ["list", "id", "v"])
 
@@ -194,9 +207,14 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, top: int = 20, id_co
                     found.append(pd.DataFrame({"query_id": query, "id": listed["id"].to_numpy()[which], "ids": listed["ids"].to_numpy()[which], "score": score}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "ids": [], "score": []})
 
-    listed = freeze(distinct.select("id", "v", "ids").mapInArrow(placed, "list int, id long, v array<double>, ids array<long>"))
+    listed = freeze(distinct.select("id", "v", "ids").mapInArrow(placed, "list int, nearest boolean, id long, v array<double>, ids array<long>"))
     # One row per list, so at most ``most_centroids``.
-    chunks = listed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / _CHUNK).cast("int").alias("chunks"))
+    sizes = freeze(listed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / _CHUNK).cast("int").alias("chunks"), F.count_if("nearest").alias("held")))
+    counts = np.zeros(len(graph.centroids), dtype=np.int64)
+    for r in sizes.collect():
+        counts[r["list"]] = r["held"]
+    held = spark.sparkContext.broadcast(counts)
+    chunks, listed = sizes.drop("held"), listed.drop("nearest")
     asked = asked.select("id", "v").mapInArrow(visits, "list int, id long, v array<double>").join(chunks, "list")
     asked = asked.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).drop("chunks")
     listed = listed.join(chunks, "list").withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks").cast("int")).drop("chunks")

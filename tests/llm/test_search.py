@@ -36,6 +36,17 @@ def test_recall_and_ties(spark):
     assert nearest_vectors(few.limit(0), few).count() == 0
 
 
+def test_isolated_groups_find_as_many_as_others(spark):
+    rng = np.random.default_rng(1)
+    dense = np.repeat(rng.normal(size=(8, 16)), 200, axis=0)
+    groups = np.repeat(rng.normal(size=(40, 16)), 10, axis=0)
+    x = np.vstack((dense, groups))
+    x += rng.normal(size=x.shape) * np.where(np.arange(len(x)) < len(dense), 0.1, 0.001)[:, None]
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, table.where(f"vec_id >= {len(dense)}"), list_size=20).groupBy("query_id").count().collect()
+    assert [r["count"] for r in found] == [20] * len(groups)
+
+
 def test_passages(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
