@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+#: A header ends with a blank line.  A version line before that begins another record.
+_HEAD_END = re.compile(rb"\r\n\r\n|\r\n(?=WARC/1\.[01]\r\n)")
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: A member's last byte is the top byte of its length, 0 below 16 MB.  An empty member behind a
 #: larger one keeps that so, and the writer can then supply the byte between rows.
@@ -91,14 +94,14 @@ def _inflated(data: memoryview, at: int) -> tuple[bytes, int]:
 
 def _parsed(data: bytes | memoryview, at: int) -> tuple[dict, int]:
     """The record at ``at`` and where it ends."""
-    head_end = bytes(data[at : at + (1 << 16)]).find(b"\r\n\r\n")
-    head = bytes(data[at : at + max(head_end, 0)]).decode("utf-8", "replace").split("\r\n")
-    if head_end < 0 or not re.fullmatch(r"WARC/1\.[01]", head[0]):
+    head_end = _HEAD_END.search(data, at) if _VERSION.match(data, at) else None
+    if not head_end or head_end[0] != b"\r\n\r\n":
         raise ValueError("no record header")
+    head = bytes(data[at : head_end.start()]).decode("utf-8", "replace").split("\r\n")
     fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head[1:])}
     if not fields.get("content-length", "").isdecimal():
         raise ValueError("no content length")
-    start = at + head_end + 4
+    start = head_end.end()
     end = start + int(fields["content-length"])
     if bytes(data[end : end + 4]) != b"\r\n\r\n":
         raise ValueError("record doesn't end where its length says")

@@ -43,3 +43,9 @@ def test_plain_archives_are_read_too():
     found = list(salvage(record + b"??" + record))
     assert [r["record_type"] for r in found] == ["metadata", "gap", "metadata"]
     assert list(salvage(b"")) == []
+
+
+def test_long_urls_are_read_back(spark):
+    folder, url = new_folder(spark, "archives"), "data:," + "x" * 200_000
+    write_archives(spark.createDataFrame([(1, url, "page"), (2, "u", "other")], "page_id long, url string, html string"), folder)
+    assert {r["record_id"]: r["url"] for r in read_archives(spark, folder).collect()} == {"<urn:page:1>": url, "<urn:page:2>": "u"}
