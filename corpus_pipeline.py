@@ -16,7 +16,7 @@ from shredlake.llm.language_id import fit_languages, predict_languages
 from shredlake.llm.similarity_join import similar_documents
 from shredlake.llm.token_packing import pack_documents
 from shredlake.llm.toxicity import fit_severity, predict_severity
-from shredlake.workspace import new_folder
+from shredlake.workspace import freeze, new_folder
 
 #: Least share of the evidence that the likeliest language must have.
 CLEAR_LANGUAGE = 0.5
@@ -34,16 +34,32 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return found.where((F.col("lang_pred") != "und") & (F.col("score") >= CLEAR_LANGUAGE)).select(docs.columns)
 
 
+def with_row_key(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_key``, as a doc_id can be null or given twice.
+
+    The keys are written with the rows, so they stay the same each time the rows are read.
+    """
+    folder = new_folder(spark, "row-keys")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep, of each group linked by 80 % of equal five-word shingles, the smallest doc_id."""
-    groups = similar_documents(docs, shingle_words=5, percent=80)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep, of each group linked by 80 % of equal five-word shingles, one row with the smallest doc_id."""
+    keyed = with_row_key(spark, docs)
+    groups = similar_documents(keyed, id_col="row_key", shingle_words=5, percent=80).select("row_key", "component_id")
+    several = groups.where("component_id <> row_key").select("component_id").distinct()
+    linked = freeze(groups.join(several, "component_id").join(keyed.select("row_key", "doc_id"), "row_key"))
+    first = linked.groupBy("component_id").agg(F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("row_key"))
+    dropped = linked.join(first, "row_key", "left_anti").select("row_key")
+    return keyed.join(dropped, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents without a benchmark passage."""
-    found = find_passages(docs, jobs.table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_key(spark, docs)
+    found = find_passages(keyed, jobs.table(spark, sf_dir, "benchmark"), id_col="row_key")
+    return keyed.join(found.select("row_key").distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
