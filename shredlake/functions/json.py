@@ -63,6 +63,15 @@ def elements(v: Column) -> Column:
     return get(v, None, "array<variant>")
 
 
+def parse_array(c: Column | str) -> Column:
+    """Elements of a text that is a JSON array, each parsed into a variant of its own; else NULL.
+
+    A variant's size is limited, so this also reads arrays that are too large for a single one.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(col_of(c), "array<variant>", strict)
+
+
 def fragment(v: Column) -> Column:
     """JSON text of an object or array value; NULL for absent, null and scalar values."""
     return F.when(is_object(v) | is_array(v), F.to_json(v))
