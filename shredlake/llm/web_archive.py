@@ -27,6 +27,7 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: A member's last byte is the top byte of its length, 0 below 16 MB.  An empty member behind a
 #: larger one keeps that so, and the writer can then supply the byte between rows.
 _LARGE = 1 << 24
+_PIECE = 1 << 14  # compressed bytes inflated at a time
 _EMPTY_MEMBER = zlib.compress(b"", 9, 31)
 
 
@@ -80,16 +81,62 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     members.select(F.col("member").cast("string").alias("value")).write.option("lineSep", "\0").option("maxRecordsPerFile", per_file).text(folder)
 
 
-def _inflated(data: memoryview, at: int) -> tuple[bytes, int]:
-    """The content and the end of the gzip member at ``at``."""
-    member, out, size = zlib.decompressobj(31), [], 1 << 14
+def _inflated(data: memoryview, at: int) -> tuple[bytes, int, str | None]:
+    """The content and the end of the gzip member at ``at``; of a damaged one, what comes before the fault, and the fault."""
+    member, out = zlib.decompressobj(31), []
     while not member.eof:
-        piece = data[at : at + size]
+        piece, before = data[at : at + _PIECE], member.copy()
         if not len(piece):
-            raise ValueError("member is cut short")
-        out.append(member.decompress(piece))
+            return b"".join(out), at, "member is cut short"
+        try:
+            out.append(member.decompress(piece))
+        except zlib.error as error:
+            try:
+                for k in range(len(piece)):
+                    out.append(before.decompress(piece[k : k + 1]))
+            except zlib.error:
+                pass
+            return b"".join(out), at, str(error)
         at += len(piece)
-    return b"".join(out), at - len(member.unused_data)
+    return b"".join(out), at - len(member.unused_data), None
+
+
+def _read_until(data: memoryview, at: int, size: int) -> int:
+    """Where the first ``size`` bytes of content of the member at ``at`` have been read."""
+    member = zlib.decompressobj(31)
+    while size > 0:
+        before = member.copy()
+        try:
+            got = len(member.decompress(data[at : at + _PIECE]))
+        except zlib.error:
+            got = size
+        if got >= size:
+            while size > 0:
+                size -= len(before.decompress(data[at : at + 1]))
+                at += 1
+            break
+        size -= got
+        at += _PIECE
+    return at
+
+
+def _records(content: bytes) -> tuple[list[dict], int, str | None]:
+    """Records of a member's content with the gaps between them, the last record's end, and what is wrong behind it."""
+    rows, at, end, reason = [], 0, 0, None
+    while at < len(content):
+        try:
+            record, after = _parsed(content, at)
+        except ValueError as error:
+            reason = reason or str(error)
+            following = _VERSION.search(content, at + 1)
+            at = following.start() if following else len(content)
+            continue
+        if reason:
+            rows.append({"record_type": "gap", "reason": reason})
+            reason = None
+        rows.append(record)
+        at = end = after
+    return rows, end, reason
 
 
 def _parsed(data: bytes | memoryview, at: int) -> tuple[dict, int]:
@@ -124,22 +171,29 @@ def _parsed(data: bytes | memoryview, at: int) -> tuple[dict, int]:
 def salvage(data: bytes | memoryview) -> Iterator[dict]:
     """Records and gaps of one archive in order, each with ``offset`` and ``length`` in the file.
 
-    A gap has record_type 'gap' and the ``reason`` of the first failed check in it.
+    A gap has record_type 'gap' and the ``reason`` of the first failed check in it.  Records and
+    gaps inside a gzip member have the member's place.  Of a damaged member the records that pass
+    their own checks are kept, with the member's fault as ``reason``.
     """
     data = memoryview(data).cast("B")
     at, gap, reason = 0, None, None
     while at < len(data):
+        fault = None
         try:
             if data[at : at + 2] == b"\x1f\x8b":
-                inner, end = _inflated(data, at)
-                found, inside = [], 0
-                while inside < len(inner):
-                    record, inside = _parsed(inner, inside)
-                    found.append(record)
+                inner, end, fault = _inflated(data, at)
+                found, sound, rest = _records(inner)
+                if (fault or rest) and not sound:
+                    raise ValueError(fault or rest)
+                if fault:
+                    found = [{"reason": fault} | row for row in found]
+                    end = _read_until(data, at, sound)
+                elif rest:
+                    found.append({"record_type": "gap", "reason": rest})
             else:
                 record, end = _parsed(data, at)
                 found = [record]
-        except (ValueError, zlib.error) as error:
+        except ValueError as error:
             if gap is None:
                 gap, reason = at, str(error)
             following = _START.search(data, at + 1)
@@ -151,6 +205,10 @@ def salvage(data: bytes | memoryview) -> Iterator[dict]:
         for record in found:
             yield record | {"offset": at, "length": end - at}
         at = end
+        if fault and at < len(data):
+            gap, reason = at, fault
+            following = _START.search(data, at)
+            at = following.start() if following else len(data)
     if gap is not None:
         yield {"record_type": "gap", "offset": gap, "length": len(data) - gap, "reason": reason}
 
@@ -165,7 +223,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     """One row per record and per gap of the archives in ``folder``, with the file's path.
 
     Columns: path, offset, length, record_type (a WARC type, or gap), record_id, url, refers_to,
-    payload_bytes, payload_digest, reason (of gaps) and payload (null for revisits, or always
+    payload_bytes, payload_digest, reason (of gaps and damaged members) and payload (null for revisits, or always
     without ``payloads``).
     """
     schema = pa.schema({"path": pa.string()} | _FIELDS)

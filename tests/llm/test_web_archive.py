@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import zlib
+
 from shredlake.llm.web_archive import payload_digest, read_archives, salvage, write_archives
 from shredlake.workspace import new_folder
 
@@ -49,3 +52,19 @@ def test_long_urls_are_read_back(spark):
     folder, url = new_folder(spark, "archives"), "data:," + "x" * 200_000
     write_archives(spark.createDataFrame([(1, url, "page"), (2, "u", "other")], "page_id long, url string, html string"), folder)
     assert {r["record_id"]: r["url"] for r in read_archives(spark, folder).collect()} == {"<urn:page:1>": url, "<urn:page:2>": "u"}
+
+
+def test_sound_records_of_a_damaged_member_are_kept():
+    # Records and damage are made up for the test.
+    rng = random.Random(3)
+    bodies = [bytes(rng.choices(b"abcdefgh", k=20_000)) for _ in range(9)]
+    records = [b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: %d\r\nWARC-Payload-Digest: sha1:%s\r\nContent-Length: 20000\r\n\r\n%s\r\n\r\n" % (k, payload_digest(b).encode(), b) for k, b in enumerate(bodies)]
+    ids = lambda data: [r.get("record_id", "gap") for r in salvage(data)]
+    for level in (0, 6):
+        member = zlib.compress(b"".join(records), level, 31)
+        assert ids(member) == [str(k) for k in range(9)]
+        cut = ids(member[: len(member) // 2] + zlib.compress(records[8], level, 31))
+        assert cut == ["0", "1", "2", "3", "gap", "8"]
+        assert ids(member[:-8] + b"\0" * 8) == [*map(str, range(9)), "gap"]
+    altered = records[4].replace(bodies[4][:50], b"x" * 50)
+    assert ids(zlib.compress(b"".join([*records[:4], altered, *records[5:]]), 6, 31)) == ["0", "1", "2", "3", "gap", "5", "6", "7", "8"]
