@@ -13,8 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shredlake.llm.collocations import mine_collocations
 from shredlake.llm.decontamination import find_passages
 from shredlake.llm.language_id import fit_languages, predict_languages
+from shredlake.llm.near_fingerprints import near_copies
 from shredlake.llm.quality_ranking import fit_quality, score_quality
 from shredlake.llm.samples import held_out
 from shredlake.llm.similarity_join import similar_documents
@@ -103,3 +105,13 @@ def training_shards(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by 85 % of equal four-word shingles."""
     return similar_documents(table(spark, folder, "documents"), shingle_words=4, percent=85)
+
+
+def near_document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprints of all documents, and groups of those that differ in at most 3 bits."""
+    return near_copies(table(spark, folder, "documents"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return mine_collocations(table(spark, folder, "documents"))
