@@ -8,6 +8,8 @@ value is guessed: every leaf stays text until a typed conversion with ``try_`` s
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,9 +21,29 @@ _INT_TEXT_RE = r"^-?[0-9]+\z"
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def _framed(text: Column, mark: Column) -> Column:
+    """A text in an array, followed by a number made from it.
+
+    Spark's parsers stop after the first whole value and ignore what follows.  Here that number
+    follows, so it is found in its place only if the text is one value and nothing more.
+    """
+    return F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]"))
+
+
+def _only(framed: Column, pick: Callable[[Column], Column]) -> Column:
+    """``pick`` of a parsed frame, which is named once so that it is parsed once."""
+    return F.get(F.transform(F.array(framed), pick), F.lit(0))
+
+
 def parse(c: Column | str) -> Column:
-    """Variant of a JSON text; NULL when the text is not valid JSON."""
-    return F.try_parse_json(col_of(c))
+    """Variant of a JSON text; NULL when the text is not one valid JSON value.
+
+    Text behind the value makes it invalid, and so does an object with a repeated key.
+    """
+    text = col_of(c)
+    mark = F.xxhash64(text)
+    whole = lambda v: F.when(F.try_variant_get(v, "$[1]", "bigint") == mark, F.try_variant_get(v, "$[0]", "variant"))
+    return _only(F.try_parse_json(_framed(text, mark.cast("string"))), whole)
 
 
 def key_path(key: str) -> str:
@@ -67,9 +89,14 @@ def parse_array(c: Column | str) -> Column:
     """Elements of a text that is a JSON array, each parsed into a variant of its own; else NULL.
 
     A variant's size is limited, so this also reads arrays that are too large for a single one.
+    Text behind the array gives NULL.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    return F.from_json(col_of(c), "array<variant>", strict)
+    text = col_of(c)
+    mark = F.xxhash64(text)
+    array = _framed(text, F.concat(F.lit("["), mark.cast("string"), F.lit("]")))
+    found = lambda v: F.try_variant_get(F.get(F.get(v, F.lit(1)), F.lit(0)), "$", "bigint")
+    return _only(F.from_json(array, "array<array<variant>>", strict), lambda v: F.when(found(v) == mark, F.get(v, F.lit(0))))
 
 
 def fragment(v: Column) -> Column:

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shredlake.functions.text import match_key
+from shredlake.operators.sequence import with_previous
 from shredlake.workspace import freeze
 
 REASON_BODY = "unparsable body"
@@ -131,6 +132,24 @@ def _final_words(changes: DataFrame) -> DataFrame:
     return last.join(run, ["number", "rk"])
 
 
+def accepted_changes(stored: DataFrame, payloads: DataFrame, elements: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(words given by accepted payloads, rejected payloads with their reason).
+
+    The first has one row per payload and key: number, rk (the region's comparison key), t (the
+    payload's place in the order), region, word and wk (the word's comparison key).
+    """
+    elements = freeze(elements)
+    judged = freeze(judge_payloads(payloads, elements))
+    events = freeze(_events(elements, judged))
+    stored_keys = stored.select("number", match_key("region").alias("rk")).distinct()
+    state_rejected = _state_rejections(events, stored_keys)
+    accepted = events.join(state_rejected, "payload_id", "left_anti")
+    rejected = judged.where(F.col("reason").isNotNull()).select("payload_id", "reason").unionByName(
+        state_rejected.select("payload_id", F.lit(REASON_UNSTORED_NULL).alias("reason"))
+    )
+    return accepted.where(F.col("wk").isNotNull()), rejected
+
+
 def sequential_upsert(
     stored: DataFrame,
     payloads: DataFrame,
@@ -142,15 +161,9 @@ def sequential_upsert(
     Returns (table after the merge, rejected payloads with payload_id and reason).  With
     ``insert_only`` a stored key keeps its word and only unseen keys are inserted.
     """
-    elements = freeze(elements)
-    judged = freeze(judge_payloads(payloads, elements))
-    events = freeze(_events(elements, judged))
+    changes, rejected = accepted_changes(stored, payloads, elements)
     stored_k = stored.withColumn("rk", match_key("region")).withColumn("swk", match_key("word"))
     stored_keys = stored_k.select("number", "rk").distinct()
-    state_rejected = _state_rejections(events, stored_keys)
-    accepted = events.join(state_rejected, "payload_id", "left_anti")
-    changes = accepted.where(F.col("wk").isNotNull())
-
     finals = _final_words(changes)
     if insert_only:
         firsts = changes.groupBy("number", "rk").agg(F.min_by(F.struct("region", "word"), "t").alias("_first"))
@@ -166,8 +179,26 @@ def sequential_upsert(
             F.col("first_region").alias("region"), "number", F.col("run_word").alias("word")
         )
         table = updated.unionByName(inserted)
-
-    rejected = judged.where(F.col("reason").isNotNull()).select("payload_id", "reason").unionByName(
-        state_rejected.select("payload_id", F.lit(REASON_UNSTORED_NULL).alias("reason"))
-    )
     return table, rejected
+
+
+def logged_upsert(stored: DataFrame, payloads: DataFrame, elements: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``sequential_upsert`` with a log: (table after the merge, changes, rejected payloads).
+
+    A change is one row that a payload inserted or updated: payload_id, sent_at, region as
+    stored, number, old_word (NULL for a new row) and new_word.  Applied in order to the stored
+    table, the changes give the merged one.
+    """
+    changes, rejected = accepted_changes(stored, payloads, elements)
+    columns = ["number", "rk", "t", "region", "word", "wk"]
+    # The stored word comes before all payloads: its time is NULL.
+    initial = stored.select("number", match_key("region").alias("rk"), F.lit(None).cast(changes.schema["t"].dataType).alias("t"), "region", "word", match_key("word").alias("wk"))
+    keys = ["number", "rk"]
+    told = with_previous(initial.unionByName(changes.select(*columns)), keys, "t", "wk", "before")
+    # A word equal to the one before it, ignoring case and trailing spaces, changes nothing.
+    steps = told.where(F.col("t").isNull() | F.col("before").isNull() | (F.col("wk") != F.col("before"))).drop("before")
+    steps = freeze(with_previous(steps, keys, "t", "word", "old_word"))
+    region = steps.groupBy(*keys).agg(F.min(F.struct("t", "region")).alias("first"), F.max(F.struct("t", "word")).alias("last"))
+    table = region.select(F.col("first.region").alias("region"), "number", F.col("last.word").alias("word"))
+    log = steps.where(F.col("t").isNotNull()).drop("region").join(region.select(*keys, F.col("first.region").alias("region")), keys)
+    return table, log.select("t.payload_id", "t.sent_at", "region", "number", "old_word", F.col("word").alias("new_word")), rejected

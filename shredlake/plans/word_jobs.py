@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shredlake.functions.text import match_key
 from shredlake.plans import words as W
+from shredlake.plans.store import read_tables, write_tables
 from shredlake.sources.tables import read_table
 from shredlake.workspace import new_folder
 
@@ -48,6 +49,17 @@ def insert_missing_words(spark: SparkSession, folder: str) -> DataFrame:
     return write_version(table, rejected, "words-insert")[0]
 
 
+def merge_word_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge both feeds of payloads into the stored words in the order sent; returns the change log.
+
+    The merged table, the log and the rejected payloads are written together.  Whoever keeps a
+    copy of the stored words brings it up to date by applying the log.
+    """
+    table, log, rejected = W.merge_feeds(*(_t(spark, folder, name) for name in ("counting_words", "word_payloads", "region_payloads")))
+    written = write_tables({"table": table, "log": log, "rejected": rejected}, new_folder(spark, "words-merged"))
+    return read_tables(spark, written, ["log"])["log"].drop("sent_at")
+
+
 def rejected_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Every flat or nested payload that the ordered merges refuse, with the first reason that applies.
 

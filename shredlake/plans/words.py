@@ -81,6 +81,26 @@ def upsert_nested(stored: DataFrame, region_payloads: DataFrame) -> tuple[DataFr
     return M.sequential_upsert(stored, _payload_heads(region_payloads, F.lit(False)), elements)
 
 
+FLAT, NESTED = 0, 1  # of payloads sent at one time, flat ones are applied first
+
+
+def merge_feeds(stored: DataFrame, word_payloads: DataFrame, region_payloads: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Merge flat and nested payloads into the word table in the order sent.
+
+    Returns (table, log of changes, rejected payloads).  Both feeds may use the same ids, so a
+    payload is known by its kind and id: the two last frames have payload_kind and payload_id.
+    """
+    known = lambda kind: F.struct(F.lit(kind).alias("kind"), F.col("payload_id").alias("id")).alias("payload_id")
+    columns = ["region", "number", "word"]
+    elements = shred_flat(word_payloads).select(known(FLAT), *columns).unionByName(flatten_nested(region_payloads).select(known(NESTED), *columns))
+    flat = _payload_heads(word_payloads, F.col("region").isNull()).withColumn("payload_id", known(FLAT))
+    nested = _payload_heads(region_payloads, F.lit(False)).withColumn("payload_id", known(NESTED))
+    table, log, rejected = M.logged_upsert(stored, flat.unionByName(nested), elements)
+    kind = F.when(F.col("payload_id.kind") == FLAT, F.lit("flat")).otherwise(F.lit("nested")).alias("payload_kind")
+    name = lambda rows: rows.select(kind, F.col("payload_id.id").alias("payload_id"), *[c for c in rows.columns if c != "payload_id"])
+    return table, name(log), name(rejected)
+
+
 # ---- export ----
 
 
