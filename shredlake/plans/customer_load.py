@@ -79,6 +79,8 @@ def _anti(rows: DataFrame, stored: DataFrame | None, keys: dict[str, Column], nu
 
 
 BATCH = "_b"
+# Lasting person of a document, for loads in which several documents describe one person.
+PERSON = "_person"
 
 
 def with_batch(docs: DataFrame) -> DataFrame:
@@ -86,6 +88,29 @@ def with_batch(docs: DataFrame) -> DataFrame:
     return docs if BATCH in docs.columns else docs.withColumn(BATCH, F.lit(0))
 
 
+def _person(docs: DataFrame) -> list[Column]:
+    """The person a document's items belong to, and the document itself if persons last."""
+    lasting = PERSON in docs.columns
+    return [F.col(PERSON if lasting else "document_id").alias("person_id"), *([F.col("document_id").alias("_doc")] if lasting else [])]
+
+
+def _keep(docs: DataFrame) -> list[str]:
+    return [BATCH, *([PERSON] if PERSON in docs.columns else [])]
+
+
+def _of_first_document(items: DataFrame, key: str) -> DataFrame:
+    """Of the items that a lasting person has under one key, those of the first document with it.
+
+    Items of documents that are persons of their own are all kept, as are repeats in a document.
+    """
+    if "_doc" not in items.columns:
+        return items
+    items = items.withColumn("_key", match_key(key))
+    first = items.groupBy(F.col("person_id").alias("_of"), F.col("_key").alias("_same")).agg(F.min("_doc").alias("_first"))
+    same = (F.col("person_id") == F.col("_of")) & F.col("_key").eqNullSafe(F.col("_same")) & (F.col("_doc") == F.col("_first"))
+    return items.join(first, same, "left_semi").drop("_key", "_doc")
+
+
 def _number(rows: DataFrame, stored: DataFrame | None, id_col: str, order_by: list[str]) -> DataFrame:
     return assign_ids(rows, [BATCH, *order_by], id_col, start_after=max_id(stored, id_col))
 
@@ -103,7 +128,10 @@ def _union(stored: DataFrame | None, new: DataFrame, table: str) -> DataFrame:
 
 
 def person_rows(docs: DataFrame) -> DataFrame:
-    """One Person candidate per document, name parts cut to their widths."""
+    """One Person candidate per document, name parts cut to their widths.
+
+    A lasting person is described by the first of its documents.
+    """
     name = F.col("name")
     parts = {
         "title": cut(name["Title"], D.NAME_WIDTHS["Title"]),
@@ -112,6 +140,8 @@ def person_rows(docs: DataFrame) -> DataFrame:
         "last_name": cut(name["Last Name"], D.NAME_WIDTHS["Last Name"]),
         "suffix": cut(name["Suffix"], D.NAME_WIDTHS["Suffix"]),
     }
+    if PERSON in docs.columns:
+        docs = docs.where(F.col("document_id") == F.col(PERSON))
     return with_batch(docs).select(
         F.col("document_id").alias("person_id"),
         *[c.alias(n) for n, c in parts.items()],
@@ -131,8 +161,8 @@ def load_persons(docs: DataFrame, stored: DataFrame | None, load_ts: dt.datetime
 def note_items(docs: DataFrame) -> DataFrame:
     """Note elements with a text: (person_id, text)."""
     docs = with_batch(docs)
-    notes = docs.select("document_id", BATCH, F.inline("notes")).where(F.col("obj").isNotNull() & F.col("obj.Text").isNotNull())
-    return notes.select(F.col("document_id").alias("person_id"), F.col("obj.Text").alias("text"), BATCH)
+    notes = docs.select("document_id", *_keep(docs), F.inline("notes")).where(F.col("obj").isNotNull() & F.col("obj.Text").isNotNull())
+    return notes.select(_person(docs)[0], F.col("obj.Text").alias("text"), BATCH)
 
 
 def load_notes(docs: DataFrame, stored: DataFrame | None, load_ts: dt.datetime | Column) -> DataFrame:
@@ -187,10 +217,10 @@ def unlinked_notes(docs: DataFrame, notes: DataFrame) -> DataFrame:
 
 def address_items(docs: DataFrame) -> DataFrame:
     """Dated address items, one per entry, with the cut values the loads store."""
-    items = D.dated_address_items(with_batch(docs), keep=[BATCH])
+    items = D.dated_address_items(with_batch(docs), keep=_keep(docs))
     return items.select(
         BATCH,
-        F.col("document_id").alias("person_id"),
+        *_person(docs),
         "address_index",
         "entry_index",
         cut("type", D.ADDRESS_TYPE_WIDTH).alias("type_of_address"),
@@ -238,7 +268,7 @@ def load_addresses(docs: DataFrame, stored: DataFrame | None, load_ts: dt.dateti
 
 def load_abodes(docs: DataFrame, addresses: DataFrame, stored: DataFrame | None, load_ts: dt.datetime | Column) -> DataFrame:
     """New Abode rows: every dated address item joined to each stored address of equal full address."""
-    items = address_items(docs).withColumn("_k", match_key("full_address"))
+    items = _of_first_document(address_items(docs), "full_address").withColumn("_k", match_key("full_address"))
     ids = addresses.select(match_key("full_address").alias("_k"), "address_id")
     joined = items.join(ids, "_k", "inner").select(
         "person_id", "address_id", "type_of_address", "start_date", "end_date", BATCH
@@ -253,9 +283,9 @@ def load_abodes(docs: DataFrame, addresses: DataFrame, stored: DataFrame | None,
 
 
 def card_items(docs: DataFrame) -> DataFrame:
-    return D.card_elements(with_batch(docs), keep=[BATCH]).select(
+    return D.card_elements(with_batch(docs), keep=_keep(docs)).select(
         BATCH,
-        F.col("document_id").alias("person_id"),
+        *_person(docs),
         "card_index",
         cut("card_number_raw", D.CARD_NUMBER_WIDTH).alias("card_number"),
         J.to_date_strict(F.col("valid_from_raw")).alias("valid_from"),
@@ -266,15 +296,15 @@ def card_items(docs: DataFrame) -> DataFrame:
 
 def load_cards(docs: DataFrame, stored: DataFrame | None, load_ts: dt.datetime | Column) -> DataFrame:
     """New CreditCard rows: cards not yet stored for their person."""
-    items = card_items(docs).drop("card_index").withColumn("modified_date", _ts(load_ts))
+    items = _of_first_document(card_items(docs), "card_number").drop("card_index").withColumn("modified_date", _ts(load_ts))
     new = _anti(items, stored, {"person_id": F.col("person_id"), "card": match_key("card_number")})
     return _out(_number(new, stored, "credit_card_id", ["person_id", "card_number"]), "CreditCard")
 
 
 def email_items(docs: DataFrame) -> DataFrame:
-    return D.email_elements(with_batch(docs), keep=[BATCH]).select(
+    return D.email_elements(with_batch(docs), keep=_keep(docs)).select(
         BATCH,
-        F.col("document_id").alias("person_id"),
+        *_person(docs),
         cut("email_raw", D.EMAIL_WIDTH).alias("email_address"),
         J.to_date_strict(F.col("start_raw")).alias("start_date"),
         J.to_date_strict(F.col("end_raw")).alias("end_date"),
@@ -283,7 +313,7 @@ def email_items(docs: DataFrame) -> DataFrame:
 
 def load_emails(docs: DataFrame, stored: DataFrame | None, load_ts: dt.datetime | Column) -> DataFrame:
     """New EmailAddress rows: addresses not yet stored for their person; repeats in a batch kept."""
-    items = email_items(docs).withColumn("modified_date", _ts(load_ts))
+    items = _of_first_document(email_items(docs), "email_address").withColumn("modified_date", _ts(load_ts))
     new = _anti(items, stored, {"person_id": F.col("person_id"), "email": match_key("email_address")})
     order = ["person_id", "email_address", "start_date", "end_date"]
     return _out(_number(new, stored, "email_id", order), "EmailAddress")
@@ -294,9 +324,9 @@ def load_emails(docs: DataFrame, stored: DataFrame | None, load_ts: dt.datetime
 
 def phone_items(docs: DataFrame) -> DataFrame:
     """Typed and untyped phone periods, one per date entry, with the cut values stored."""
-    return D.phone_period_items(with_batch(docs), keep=[BATCH]).select(
+    return D.phone_period_items(with_batch(docs), keep=_keep(docs)).select(
         BATCH,
-        F.col("document_id").alias("person_id"),
+        *_person(docs),
         "phone_index",
         "period_index",
         cut("type_of_phone", D.PHONE_TYPE_WIDTH).alias("type_of_phone"),
@@ -322,7 +352,8 @@ def load_phone_types(docs: DataFrame, stored: DataFrame | None, load_ts: dt.date
 
 def load_phones(docs: DataFrame, stored: DataFrame | None, load_ts: dt.datetime | Column) -> DataFrame:
     """New Phone rows: periods of typed phones whose number is not stored for the person."""
-    items = phone_items(docs).where(F.col("type_of_phone").isNotNull()).drop("phone_index", "period_index")
+    typed = phone_items(docs).where(F.col("type_of_phone").isNotNull())
+    items = _of_first_document(typed, "dialling_number").drop("phone_index", "period_index")
     items = items.withColumn("modified_date", _ts(load_ts))
     new = _anti(items, stored, {"person_id": F.col("person_id"), "number": match_key("dialling_number")}, null_safe=True)
     order = ["person_id", "dialling_number", "type_of_phone", "start_date", "end_date"]

@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT = "_commit"
@@ -121,6 +122,50 @@ class VersionLog:
         return self.spark.read.parquet(*folders) if folders else None
 
 
+class GrowingTables:
+    """Tables that grow run by run, all rows of a run committed at once.
+
+    The newest commit record names the folders that hold the tables, at most ``most_parts`` of
+    them: a run that would add another writes all rows into one folder of its own instead.  So a
+    table stays one scan over few folders however many runs there were.  One run at a time may
+    write.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str], most_parts: int = 8):
+        self.spark, self.root, self.schemas, self.most_parts = spark, root, schemas, most_parts
+
+    def record(self) -> dict | None:
+        """The newest commit record."""
+        try:
+            records = self.spark.read.text(f"{self.root}/run-*/{COMMIT}")
+        except AnalysisException:
+            return None
+        newest = records.agg(F.max_by("value", F.get_json_object("value", "$.run").cast("int"))).first()[0]
+        return json.loads(newest) if newest else None
+
+    def read(self) -> dict[str, DataFrame] | None:
+        """The committed tables; None before the first commit."""
+        record = self.record()
+        return self._tables(record["parts"]) if record else None
+
+    def _tables(self, parts: list[str]) -> dict[str, DataFrame]:
+        return {t: self.spark.read.schema(ddl).parquet(*(f"{p}/{t}" for p in parts)) for t, ddl in self.schemas.items()}
+
+    def append(self, rows: dict[str, DataFrame], **record) -> dict:
+        """Write a run's new rows of every table, then its commit record, which is returned."""
+        last = self.record() or {"run": 0, "parts": []}
+        run = last["run"] + 1
+        folder = f"{self.root}/run-{run:08d}-{uuid.uuid4().hex[:8]}"
+        parts = [*last["parts"], folder]
+        if len(parts) > self.most_parts:
+            stored = self._tables(last["parts"])
+            rows = {t: stored[t].unionByName(df.select(stored[t].columns)) for t, df in rows.items()}
+            parts = [folder]
+        committed = {**record, "folder": folder, "run": run, "parts": parts}
+        write_tables(rows, folder, committed)
+        return committed
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table: table_name and row_count."""
     spark = next(iter(tables.values())).sparkSession
