@@ -6,12 +6,22 @@ import re
 from collections.abc import Callable, Iterable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORDS = re.compile(r"[^\W\d_]+")
 
 
+def small_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Hand texts to Python in batches of at most ``rows`` in this session.
+
+    Texts are long: the default of 10,000 rows holds several copies of some 30 MB in every task.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, rows)
+
+
 def held_out(id_col: str) -> Column:
     """Whether a row is kept from all learning: the checksum of its id leaves 2 when divided by 4."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shredlake.llm.samples import WORDS, WordTotals, labelled_texts
+from shredlake.llm.samples import WORDS, WordTotals, labelled_texts, small_batches
 from shredlake.workspace import freeze
 
 GRADES = 3
@@ -96,6 +96,7 @@ def fit_severity(documents: DataFrame, labels: DataFrame, sample: int = 16_000,
     At most ``features`` features are used: those that at least three toxic texts have and that
     are at least ten times as common among toxic texts.  Without any, no text is toxic.
     """
+    small_batches(documents.sparkSession)
     texts = freeze(labelled_texts(documents, labels, sample))
     counts = texts.mapInArrow(_count_features, "feature string, toxic long, clean long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     sizes = texts.groupBy().agg(F.count_if(F.col("label") != 0).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")).first()

@@ -38,6 +38,19 @@ def test_languages(spark):
     assert [r[0] for r in nothing] == ["und"]
 
 
+def test_rare_languages_and_scripts_without_spaces(spark):
+    rng = random.Random(4)
+    run = lambda letters: "".join(rng.choice(letters) for _ in range(400))
+    rows = texts([["the", "ing", "er", "th"]], 600)
+    rows = [(k, t, "common") for k, t, _ in rows] + [(1000 + k, t, "rare") for k, t, _ in texts([["qa", "vu", "zo"]], 20)]
+    rows += [(2000 + k, run("天地玄黃宇宙洪荒"), "han") for k in range(20)] + [(3000 + k, run("あいうえおかきく"), "kana") for k in range(20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = table.where(~held_out("doc_id")).select("doc_id", F.col("lang").alias("label"))
+    found = predict_languages(table, fit_languages(table, labels, vocabulary=300)).where(held_out("doc_id")).collect()
+    assert {r["lang"] for r in found} == {"common", "rare", "han", "kana"}
+    assert all(r["lang_pred"] == r["lang"] and r["score"] > 0.5 for r in found)
+
+
 def test_quality(spark):
     rng = random.Random(8)
     rows = [(k, t if k % 3 else " ".join(w.upper() + rng.choice(["!!", "", "|"]) for w in t.split()), int(k % 3 > 0)) for k, t, _ in texts([["the", "ing", "er", "th"]], 400)]
