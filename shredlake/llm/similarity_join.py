@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shredlake.llm.components import linked_components
+from shredlake.llm.samples import small_batches
 from shredlake.llm.word_hashes import mix, shingles, word_hashes
 from shredlake.workspace import freeze
 
@@ -62,6 +63,11 @@ def _profiles(size: int):
             several = counts > 1
             for v, c in zip(values[several].tolist(), counts[several].tolist()):
                 often[v] = often.get(v, 0) + c
+            if len(often) > 4 * _FREQUENT:
+                # Of those seen in few texts so far, only the cost of the order depends.
+                seen = sorted(often.items(), key=lambda item: item[1], reverse=True)[: 2 * _FREQUENT]
+                often.clear()
+                often.update(seen)
 
         for batch in batches:
             rows = []
@@ -226,6 +232,7 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     are ignored.  An empty table gives an empty result.
     """
     spark = documents.sparkSession
+    small_batches(spark)
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     profile = freeze(texts.mapInArrow(_profiles(shingle_words), ", ".join(f"{c} long" for c in ("id", "n", "sig_a", "sig_b", *_SKETCH, "shingle", "seen"))))
     docs = profile.where("id is not null").select("id", "n", "sig_a", "sig_b")
