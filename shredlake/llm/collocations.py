@@ -32,7 +32,8 @@ _PIECE = 1 << 20  # words counted at once
 _FILTER_BITS = 1 << 26
 _SHARE = 1000  # a prefix with more than this part of a language's words is very common
 _CUTS = 64  # pieces of its stripe
-_STRIPE = "lang string, prefix string, cut int, stripe array<struct<next: string, n: long>>"
+# A stripe's words are shuffled as one text, since words have no spaces.
+_STRIPE = "lang string, prefix string, cut int, next string, n array<int>"
 
 
 def _hash(text: bytes) -> int:
@@ -125,10 +126,11 @@ class _Counter:
         order = np.lexsort((cut, codes))
         codes, cut = codes[order], cut[order]
         starts = np.flatnonzero(np.concatenate(([True], (codes[1:] != codes[:-1]) | (cut[1:] != cut[:-1])))[: len(at)])
-        items = pa.StructArray.from_arrays([self.names.take(pa.array(following[order])), pa.array(counts[order], pa.int64())], ["next", "n"])
-        lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(at)), pa.int32()), items)
-        columns = [pa.array([lang] * len(starts), pa.string()), prefixes.take(pa.array(order[starts])), pa.array(cut[starts], pa.int32()), lists]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "prefix", "cut", "stripe"])
+        offsets = pa.array(np.append(starts, len(at)), pa.int32())
+        words = pc.binary_join(pa.ListArray.from_arrays(offsets, self.names.take(pa.array(following[order]))), " ")
+        numbers = pa.ListArray.from_arrays(offsets, pa.array(counts[order], pa.int32()))
+        columns = [pa.array([lang] * len(starts), pa.string()), prefixes.take(pa.array(order[starts])), pa.array(cut[starts], pa.int32()), words, numbers]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "prefix", "cut", "next", "n"])
 
 
 def _merged(texts: DataFrame, widths: tuple[int, ...], known, least: int) -> DataFrame:
@@ -144,7 +146,8 @@ def _merged(texts: DataFrame, widths: tuple[int, ...], known, least: int) -> Dat
         yield from counter.stripes()
 
     stripes = texts.mapInArrow(run, _STRIPE).repartition("lang", "prefix", "cut")
-    entries = stripes.select("lang", "prefix", "cut", F.inline("stripe")).groupBy("lang", "prefix", "cut", "next")
+    items = F.arrays_zip(F.split("next", " ").alias("next"), F.col("n"))
+    entries = stripes.select("lang", "prefix", "cut", F.inline(items)).groupBy("lang", "prefix", "cut", "next")
     return entries.agg(F.sum("n").alias("n")).where(F.col("n") >= least).drop("cut")
 
 

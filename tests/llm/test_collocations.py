@@ -62,4 +62,4 @@ def test_counter_adds_up_texts():
     for text in (b"a b a", b"A, b"):
         counter.add("en", text)
     stripes = [row for batch in counter.stripes() for row in batch.to_pylist()]
-    assert {e["next"]: e["n"] for row in stripes for e in row["stripe"]} == {"a": 3, "b": 2}
+    assert {word: n for row in stripes for word, n in zip(row["next"].split(" "), row["n"])} == {"a": 3, "b": 2}
