@@ -66,3 +66,14 @@ def test_passages(spark):
     assert (rows[2, 1]["start_word"], rows[2, 1]["n_words"], rows[2, 1]["similarity"]) == (50, 12, 1.0)
     assert rows[3, 2]["start_word"] == 5
     assert abs(rows[4, 3]["similarity"] - 55 / 57) < 1e-9
+
+
+def test_ties_go_to_smaller_ids(spark):
+    rng = np.random.default_rng(6)
+    x = rng.integers(0, 2, size=(3000, 12)).astype(float)  # few different products, so most tie
+    x[:, 0] = 1
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got: dict[int, list] = {}
+    for r in nearest_vectors(table, table.where("vec_id % 100 = 0"), list_size=3000).orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert got == {q: [int(k) for k in np.lexsort((np.arange(3000), -(x @ x[q]))) if k != q][:20] for q in range(0, 3000, 100)}
