@@ -29,16 +29,21 @@ def _words(text: str) -> Column:
     return F.filter(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}\p{M}]+"), lambda w: w != "")
 
 
-def _shingles(words: Column) -> Column:
-    """One hash per run of five words, in order; none for fewer words."""
-    last = F.size(words) - SHINGLE
+def _shingles(words: Column, size: int = SHINGLE) -> Column:
+    """One hash per run of ``size`` words, in order; none for fewer words."""
+    last = F.size(words) - size
     at = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-    return F.transform(at, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(SHINGLE))))
+    return F.transform(at, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(size))))
+
+
+def _runs(text: str, size: int = SHINGLE) -> Column:
+    """The shingles of a text; the inner array makes its words once, not anew for every run of them."""
+    return F.flatten(F.transform(F.array(_words(text)), lambda words: _shingles(words, size)))
 
 
 def _numbered(shingles: str) -> Column:
-    """Each shingle with its how-manieth occurrence, so that sets of these compare with weights."""
-    return F.transform(shingles, lambda s, i: F.xxhash64(s, F.size(F.filter(F.slice(shingles, 1, i + 1), lambda x: x == s))))
+    """Each of the sorted shingles with its how-manieth occurrence, so that sets of these compare with weights."""
+    return F.transform(shingles, lambda s, i: F.xxhash64(s, i - F.array_position(shingles, s)))
 
 
 def _fingerprints(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -66,20 +71,22 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, similarity: float
 
     One row per pair of document and item: the most similar window, the first of equal ones.
     Similarity is the weighted Jaccard of five-word shingles, each weighing as often as it occurs.
-    Items of fewer than five words can't be told from ordinary prose and are never found.  Null
-    and empty texts hold nothing.  Rows with equal ids are looked at as one.
+    An item of fewer than five words is one shingle as a whole, so it is found where all its words
+    follow one another.  Null and empty texts hold nothing, and rows without an id are left out.
+    Different texts with equal ids are searched on their own and reported under that id; of rows
+    of ``benchmark`` with equal ids one counts.
     """
-    items = benchmark.select(F.col(item_col).alias("item"), _words(item_text_col).alias("words")).where(F.size("words") >= SHINGLE)
+    every = benchmark.select(F.col(item_col).alias("item"), _words(item_text_col).alias("words")).where("item is not null")
+    items = every.where(F.size("words") >= SHINGLE)
     items = freeze(items.dropDuplicates(["item"]).withColumn("shingles", _shingles(F.col("words"))).withColumn("length", F.size("words")))
     runs = freeze(items.select("item", "length", F.posexplode("shingles").alias("within", "shingle")))
     known = runs.select("shingle").distinct()
     if known.count() <= _SMALL:
         known = F.broadcast(known)
 
-    texts = documents.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("doc is not null and text is not null")
-    # The inner array makes each text's words once, not anew for every run of them.
-    shingles = F.flatten(F.transform(F.array(_words("text")), _shingles))
-    found = texts.select("doc", F.posexplode(shingles).alias("at", "shingle")).join(known, "shingle")
+    # Rows can share an id, so a document is told apart by its text too.
+    texts = documents.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")).alias("doc"), F.col(text_col).alias("text")).where("doc.id is not null and text is not null")
+    found = texts.select("doc", F.posexplode(_runs("text")).alias("at", "shingle")).join(known, "shingle")
     # A window starts where the item would if the shared run lay at the same place in it.
     placed = freeze(found).join(runs, "shingle").select("doc", F.greatest(F.col("at") - F.col("within"), F.lit(0)).alias("start"), "length").distinct()
     spans = placed.groupBy("doc").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
@@ -87,16 +94,23 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, similarity: float
     windows = held.select("doc", F.explode("spans").alias("s"), "all").select("doc", "s.start", "s.length", F.slice("all", F.col("s.start") + 1, F.col("s.length")).alias("words"))
     windows = freeze(windows.dropDuplicates(["doc", "start", "length"]))
 
-    marks = _fingerprints(items, ["item"])
-    index = marks.select("item", F.col("mark").alias("item_mark"), F.inline(_blocks("mark")))
-    index = index.withColumn("change", F.explode(F.lit(_alterations()))).select("item", "item_mark", "block", F.col("value").bitwiseXOR(F.col("change")).alias("value"))
+    # An item's own windows are as long as it is.
+    marks = _fingerprints(items, ["item", "length"])
+    index = marks.select("item", "length", F.col("mark").alias("item_mark"), F.inline(_blocks("mark")))
+    index = index.withColumn("change", F.explode(F.lit(_alterations()))).select("item", "length", "item_mark", "block", F.col("value").bitwiseXOR(F.col("change")).alias("value"))
     probes = _fingerprints(windows, ["doc", "start", "length"]).select("doc", "start", "length", "mark", F.inline(_blocks("mark")))
-    near = probes.join(index, ["block", "value"]).where(F.bit_count(F.col("mark").bitwiseXOR(F.col("item_mark"))) <= RADIUS)
+    near = probes.join(index, ["length", "block", "value"]).where(F.bit_count(F.col("mark").bitwiseXOR(F.col("item_mark"))) <= RADIUS)
     pairs = near.select("doc", "start", "length", "item").distinct()
 
-    compared = pairs.join(windows, ["doc", "start", "length"]).withColumn("mine", _shingles(F.col("words"))).select("doc", "start", "length", "item", _numbered("mine").alias("mine"))
-    compared = compared.join(items.select("item", _numbered("shingles").alias("theirs")), "item")
+    compared = pairs.join(windows, ["doc", "start", "length"]).withColumn("mine", F.array_sort(_shingles(F.col("words")))).select("doc", "start", "length", "item", _numbered("mine").alias("mine"))
+    compared = compared.join(items.withColumn("theirs", F.array_sort("shingles")).select("item", _numbered("theirs").alias("theirs")), "item")
     same = F.size(F.array_intersect("mine", "theirs"))
     scored = compared.withColumn("similarity", same / (F.size("mine") + F.size("theirs") - same)).where(F.col("similarity") >= similarity)
-    best = scored.groupBy("doc", "item").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"), "length")).alias("b"))
-    return best.select(F.col("doc").alias(id_col), F.col("item").alias(item_col), (-F.col("b.back")).alias("start_word"), F.col("b.length").alias("n_words"), F.col("b.similarity").alias("similarity"))
+    scored = scored.select("doc", "start", "length", "item", "similarity")
+    for size in range(1, SHINGLE):
+        brief = every.where(F.size("words") == size).dropDuplicates(["item"]).select("item", _shingles(F.col("words"), size)[0].alias("shingle"))
+        if not brief.isEmpty():
+            whole = texts.select("doc", F.posexplode(_runs("text", size)).alias("start", "shingle")).join(brief, "shingle")
+            scored = scored.union(whole.select("doc", "start", F.lit(size).alias("length"), "item", F.lit(1.0).alias("similarity")))
+    best = scored.groupBy("doc.id", "item").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"), "length")).alias("b"))
+    return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), (-F.col("b.back")).alias("start_word"), F.col("b.length").alias("n_words"), F.col("b.similarity").alias("similarity"))

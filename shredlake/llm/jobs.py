@@ -40,11 +40,11 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives, read them back and list what each page's record holds.
 
     Columns: page_id, payload_bytes, payload_digest, record_type, refers_to (page_id of the
-    response that holds a revisit's payload).
+    response that holds a revisit's payload).  A page without an id has none here either.
     """
     archives = new_folder(spark, "archives")
     write_archives(table(spark, folder, "pages"), archives)
-    page = lambda name: F.regexp_extract(name, r"(-?\d+)", 1).cast("long")
+    page = lambda name: F.regexp_extract(name, r"(-?\d+)", 1).try_cast("long")
     records = read_archives(spark, archives, payloads=False).where("record_type <> 'gap'")
     refers_to = F.when(F.col("refers_to").isNotNull(), page("refers_to"))
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", refers_to.alias("refers_to"))

@@ -26,14 +26,14 @@ def _byte_of_letter() -> dict[str, int]:
 def vocabulary(path: str) -> tiktoken.Encoding:
     """The vocabulary of a tokenizer's JSON file, loaded once per process.
 
-    Its ids equal the file's own tokenizer's; the strings of special tokens are ordinary text.
+    Its ids equal the file's own tokenizer's, which reads the string of a special token as that token.
     """
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    special = {t["content"] for t in spec["added_tokens"] if t["special"]}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"] if t["special"]}
     letters = _byte_of_letter()
     ranks = {bytes(letters[c] for c in word): k for word, k in spec["model"]["vocab"].items() if word not in special}
-    return tiktoken.Encoding("byte_level_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_level_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def _segments(text: str):
@@ -52,5 +52,5 @@ def token_ids(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
     """The ids of a whole text as unsigned 32-bit integers; none for a null or empty text."""
     if not text:
         return np.empty(0, dtype=np.uint32)
-    parts = [encoding.encode_to_numpy(part, disallowed_special=()) for part in _segments(text)]
+    parts = [encoding.encode_to_numpy(part, allowed_special="all") for part in _segments(text)]
     return parts[0] if len(parts) == 1 else np.concatenate(parts)

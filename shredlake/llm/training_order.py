@@ -52,6 +52,8 @@ def _sequences(path: str, length: int, end_id: int, key: int, tasks: int):
 
         def rows(ids: np.ndarray) -> pa.RecordBatch:
             nonlocal made
+            if ids.max() >> 16:
+                raise ValueError("a token id needs more than 16 bits; use a vocabulary of at most 65,536")
             block = ids.reshape(-1, room).astype("<u2")
             numbers = (np.arange(made, made + len(block), dtype=np.int64)) * tasks + task
             made += len(block)
@@ -79,7 +81,7 @@ def write_training_order(documents: DataFrame, folder: str, vocabulary_path: str
 
     Documents follow one another, each closed by id 0, and are cut every ``length`` - 1 ids; id
     0 closes each sequence and fills up the last of each task.  Ids are little-endian unsigned
-    16-bit integers, so the vocabulary has at most 65,536.  A null or empty text is its end id.
+    16-bit integers; a larger id is an error.  A null or empty text is its end id.
     An empty table gives shards without sequences.
     """
     texts = documents.select(F.col(text_col).alias("text"))

@@ -36,15 +36,19 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def _record_id(page_id: int | None) -> str:
+    return "<urn:page:none>" if page_id is None else f"<urn:page:{page_id}>"
+
+
+def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": _record_id(page_id),
         "WARC-Date": date,
         "WARC-Target-URI": re.sub(r"\s", "%20", url) if url else None,
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
-        "WARC-Refers-To": None if refers_to is None else f"<urn:page:{refers_to}>",
+        "WARC-Refers-To": None if refers_to is None else _record_id(refers_to),
         "WARC-Profile": None if refers_to is None else _PROFILE,
         "Content-Type": "application/http; msgtype=response",
     }
@@ -71,12 +75,15 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 
     A null html is an empty payload.  Payloads of fewer than ``smallest_revisit`` bytes are
     always stored in full.  Archives hold at most ``per_file`` records.  Other columns are ignored.
+    A page without an id gets the record id <urn:page:none> and is never what others refer to.
+    Rows that share an id are a record each, and refer by their own payload.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("html"))
-    digests = rows.where(F.octet_length("html") >= smallest_revisit).select("page_id", F.sha1("html").alias("digest"))
-    responses = digests.groupBy("digest").agg(F.max("page_id").alias("response"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = digests.join(responses, "digest").where("page_id < response").select("page_id", "response").distinct()
-    stored = rows.join(revisits, "page_id", "left").select("page_id", "url", "html", F.coalesce("response", "page_id").alias("response"))
+    rows = rows.withColumn("digest", F.sha1("html"))
+    digests = rows.where(F.octet_length("html") >= smallest_revisit).select("page_id", "digest")
+    responses = digests.groupBy("digest").agg(F.max("page_id").alias("response"), F.count(F.lit(1)).alias("n")).where("n > 1 and response is not null")
+    revisits = digests.join(responses, "digest").where("page_id is null or page_id < response").select(F.col("page_id").alias("id"), F.col("digest").alias("of"), "response").distinct()
+    stored = rows.join(revisits, F.col("page_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("of")), "left").select("page_id", "url", "html", F.coalesce("response", "page_id").alias("response"))
     members = stored.mapInArrow(_members(date), "member binary")
     members.select(F.col("member").cast("string").alias("value")).write.option("lineSep", "\0").option("maxRecordsPerFile", per_file).text(folder)
 

@@ -50,7 +50,7 @@ def test_isolated_groups_find_as_many_as_others(spark):
 def test_passages(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
-    items = [(k, " ".join(word() for _ in range(n))) for k, n in enumerate((5, 12, 30, 60))] + [(10, "too few"), (11, None), (12, "")]
+    items = [(k, " ".join(word() for _ in range(n))) for k, n in enumerate((5, 12, 30, 60))] + [(10, "a b"), (11, None), (12, "")]
     prose = lambda n: " ".join(word() for _ in range(n))
     altered = items[3][1].split()
     altered[0] = "changed"
@@ -58,7 +58,7 @@ def test_passages(spark):
     broken[5] = broken[12] = broken[20] = "changed"
     docs = [
         (1, items[0][1]), (2, f"{prose(50)} {items[1][1].upper()}, {prose(9)}"), (3, f"{prose(5)}\n{items[2][1]} {items[2][1]}"), (4, f"{prose(200)} {' '.join(altered)}"),
-        (5, " ".join(broken)), (6, prose(300)), (7, None), (8, ""), (9, "too few"), (10, f"{items[0][1]} {prose(20_000)} {items[3][1]}"),
+        (5, " ".join(broken)), (6, prose(300)), (7, None), (8, ""), (9, "b a"), (10, f"{items[0][1]} {prose(20_000)} {items[3][1]}"),
     ]
     found = find_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     rows = {(r["doc_id"], r["item_id"]): r for r in found.collect()}
@@ -77,3 +77,13 @@ def test_ties_go_to_smaller_ids(spark):
     for r in nearest_vectors(table, table.where("vec_id % 100 = 0"), list_size=3000).orderBy("query_id", "rank").collect():
         got.setdefault(r["query_id"], []).append(r["vec_id"])
     assert got == {q: [int(k) for k in np.lexsort((np.arange(3000), -(x @ x[q]))) if k != q][:20] for q in range(0, 3000, 100)}
+
+
+def test_passages_of_short_items_and_repeated_ids(spark):
+    rng = random.Random(9)
+    prose = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    items = [(1, "zygote"), (2, "Quick, zebra!"), (3, prose(20)), (4, prose(20)), (None, prose(9))]
+    docs = [(1, f"{prose(9)} quick zebra {prose(9)}"), (1, f"{prose(30)} {items[2][1]}"), (1, f"{prose(3)} {items[3][1]}"), (2, "zebra quick"), (3, "a zygote, a zygote"), (None, items[2][1])]
+    tables = [spark.createDataFrame(rows, f"{key} long, text string") for rows, key in ((docs, "doc_id"), (items, "item_id"))]
+    assert {tuple(r)[:4] for r in find_passages(*tables).collect()} == {(1, 2, 9, 2), (1, 3, 30, 20), (1, 4, 3, 20), (3, 1, 1, 1)}
+    assert find_passages(tables[0].limit(0), tables[1]).count() == find_passages(tables[0], tables[1].limit(0)).count() == 0

@@ -68,3 +68,14 @@ def test_sound_records_of_a_damaged_member_are_kept():
         assert ids(member[:-8] + b"\0" * 8) == [*map(str, range(9)), "gap"]
     altered = records[4].replace(bodies[4][:50], b"x" * 50)
     assert ids(zlib.compress(b"".join([*records[:4], altered, *records[5:]]), 6, 31)) == ["0", "1", "2", "3", "gap", "5", "6", "7", "8"]
+
+
+def test_pages_without_or_with_repeated_ids(spark):
+    pages = [(None, "a", "same"), (5, "b", "same"), (5, "c", "other"), (7, "d", "other"), (None, "e", "alone"), (None, "f", "alone")]
+    for rows in (pages, []):
+        folder = new_folder(spark, "archives")
+        write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
+        name = lambda page: f"<urn:page:{'none' if page is None else page}>"
+        wanted = {(name(p), u, {"a": name(5), "c": name(7)}.get(u)) for p, u, _ in rows}
+        found = read_archives(spark, folder).select("record_id", "url", "refers_to").collect()
+        assert len(found) == len(rows) and set(map(tuple, found)) == wanted
