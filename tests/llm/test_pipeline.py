@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import drop_contaminated, drop_similar
+from corpus_pipeline import STAGES, drop_contaminated, drop_similar
 from shredlake.workspace import new_folder
 
 
@@ -22,3 +22,17 @@ def test_passages_are_found_whatever_the_ids(spark):
     rows = [(None, text(0)), (1, text(0)), (1, text(100)), (1, text(200)), (None, text(300))]
     kept = drop_contaminated(spark, spark.createDataFrame(rows, "doc_id long, text string"), folder).collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(1, text(200)), (None, text(300))], key=str)
+
+
+def test_columns_named_as_the_stages_name_theirs_pass_unchanged(spark):
+    folder = new_folder(spark, "tables")
+    spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, text(900))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    names = ["toxic", "grade", "severity", "score", "lang_pred", "row_key", "component_id", "others"]
+    rows = [(k, text(100 * k), "en", *(f"{n} {k}" for n in names)) for k in range(5)]
+    table = spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", "lang string", *(f"{n} string" for n in names)]))
+    for docs, wanted in ((table, rows), (table.limit(0), [])):
+        for _, stage in STAGES[:-1]:
+            docs = stage(spark, docs, folder)
+        assert docs.columns == table.columns
+        assert sorted(map(tuple, docs.collect())) == wanted
