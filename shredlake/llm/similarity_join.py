@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from shredlake.llm.components import linked_components
 from shredlake.llm.samples import small_batches
 from shredlake.llm.word_hashes import mix, shingles, word_hashes
-from shredlake.workspace import freeze
+from shredlake.workspace import freeze, new_folder
 
 _SEEN_OFTEN = 5  # documents of one task that a shingle must be in to count as frequent there
 _FREQUENT = 1 << 17  # most frequent shingles kept for the order; it decides cost, never results
@@ -39,6 +39,13 @@ _FILTER_BITS = 1 << 24  # size of the hashed filter of documents to verify
 _SKETCH = ["odd_0", "odd_1", "odd_2", "odd_3"]  # columns of 64 sketch bits each
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written as a table and read again: large ones take a fraction of a checkpoint's disk."""
+    folder = new_folder(rows.sparkSession, "similar-documents")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _texts(batch: pa.RecordBatch, column: int = 1) -> list[bytes | None]:
     return batch.column(column).cast(pa.binary()).to_pylist()
 
@@ -157,7 +164,7 @@ def _verified(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> Da
     words = np.zeros(_FILTER_BITS // 32, dtype="<u4")
     words[slots["word"].to_numpy(dtype=np.int64)] = slots["bits"].to_numpy(dtype=np.int64)
     wanted = spark.sparkContext.broadcast(words.view(np.uint8))
-    sets = freeze(texts.select("id", "text", _slot("id").alias("slot")).mapInArrow(_sets(size, wanted), "id long, items array<long>"))
+    sets = _stored(texts.select("id", "text", _slot("id").alias("slot")).mapInArrow(_sets(size, wanted), "id long, items array<long>"))
     left = sets.select(F.col("id").alias("a"), F.col("items").alias("items_a"))
     right = sets.select(F.col("id").alias("b"), F.col("items").alias("items_b"))
     both = pairs.join(left, "a").join(right, "b").withColumn("same", F.size(F.array_intersect("items_a", "items_b")))
@@ -234,7 +241,7 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     spark = documents.sparkSession
     small_batches(spark)
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    profile = freeze(texts.mapInArrow(_profiles(shingle_words), ", ".join(f"{c} long" for c in ("id", "n", "sig_a", "sig_b", *_SKETCH, "shingle", "seen"))))
+    profile = _stored(texts.mapInArrow(_profiles(shingle_words), ", ".join(f"{c} long" for c in ("id", "n", "sig_a", "sig_b", *_SKETCH, "shingle", "seen"))))
     docs = profile.where("id is not null").select("id", "n", "sig_a", "sig_b")
     sketches = profile.where("id is not null").select("id", *_SKETCH).distinct()
     copies = docs.where("n > 0").groupBy("sig_a", "sig_b", "n").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("times"))
@@ -247,15 +254,15 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     frequent = spark.sparkContext.broadcast((known[order], counts[order]))
 
     prefixes = texts.mapInArrow(_prefixes(shingle_words, percent, frequent), "id long, n long, brief int, prefix array<long>")
-    kept = prefixes.join(firsts.where("id = first and n > 0").select("id"), "id", "left_semi")
+    kept = _stored(prefixes.join(firsts.where("id = first and n > 0").select("id"), "id", "left_semi"))
     entries = kept.select("id", "n", "brief", F.size("prefix").alias("full"), F.posexplode("prefix").alias("at", "shingle"))
     met = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
-    entries = freeze(entries.join(met, "shingle"))
+    entries = _stored(entries.join(met, "shingle"))
 
     links, components, before = None, None, float("inf")
     crowded = entries.where(F.col("docs") >= _CROWDED).drop("docs")
     for turn in range(4):
-        still = freeze(_open_entries(crowded, components).where(F.col("docs") >= _CROWDED).select("shingle", "id", "n", "outside"))
+        still = _stored(_open_entries(crowded, components).where(F.col("docs") >= _CROWDED).select("shingle", "id", "n", "outside"))
         # An entry meets as many others in the full join as there are outside the main component.
         rows, meetings = still.agg(F.count(F.lit(1)), F.sum("outside")).first()
         # Where central documents connect few of the rest, another turn costs more than it saves.
