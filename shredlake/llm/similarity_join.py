@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shredlake.llm.components import linked_components
@@ -101,12 +101,13 @@ def _profiles(size: int):
 
 
 def _prefixes(size: int, percent: int, frequent):
-    """Per text its number of shingles, its prefix in the global order and that one's brief part."""
+    """Per text its number of shingles, its prefix in the global order, that one's brief part and
+    how many of its entries, the first ones, aren't among the most frequent shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = frequent.value
         for batch in batches:
-            sizes, briefs, found = [], [], []
+            sizes, briefs, rares, found = [], [], [], []
             for words in word_hashes(_texts(batch)):
                 s = shingles(words, size)
                 n = len(s)
@@ -124,10 +125,11 @@ def _prefixes(size: int, percent: int, frequent):
                 sizes.append(n)
                 briefs.append(n - -(-2 * percent * n // (100 + percent)) + need)
                 found.append(s[: shortest + need - 1].view(np.int64))
+                rares.append(int(np.searchsorted(seen, 1, side="right")))
             offsets = np.concatenate(([0], np.cumsum([len(p) for p in found]))).astype(np.int32)
             flat = np.concatenate(found) if found else np.empty(0, dtype=np.int64)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(briefs, pa.int32()), lists], ["id", "n", "brief", "prefix"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(briefs, pa.int32()), pa.array(rares, pa.int32()), lists], ["id", "n", "brief", "rare", "prefix"])
 
     return run
 
@@ -201,6 +203,18 @@ def _central_pairs(crowded: DataFrame, sketches: DataFrame, percent: int, turn:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _met_entries(entries: DataFrame) -> DataFrame:
+    """The entries whose shingle is in several prefixes, with the number of those as ``docs``.
+
+    Most entries are rare shingles, which are shuffled once.  The most frequent ones, at most
+    ``_FREQUENT`` different shingles, are counted before the shuffle and stay where they are.
+    """
+    rare = entries.where("at < rare").withColumn("docs", F.count(F.lit(1)).over(Window.partitionBy("shingle")))
+    often = entries.where("at >= rare")
+    often = often.join(F.broadcast(often.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"))), "shingle")
+    return rare.unionByName(often).where("docs > 1").drop("rare")
+
+
 def _open_entries(entries: DataFrame, components: DataFrame | None) -> DataFrame:
     """Entries of the shingles whose documents aren't all connected, with their component, the
     shingle's most common component, its number of documents and those outside that component."""
@@ -253,11 +267,9 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     order = np.argsort(known)
     frequent = spark.sparkContext.broadcast((known[order], counts[order]))
 
-    prefixes = texts.mapInArrow(_prefixes(shingle_words, percent, frequent), "id long, n long, brief int, prefix array<long>")
+    prefixes = texts.mapInArrow(_prefixes(shingle_words, percent, frequent), "id long, n long, brief int, rare int, prefix array<long>")
     kept = _stored(prefixes.join(firsts.where("id = first and n > 0").select("id"), "id", "left_semi"))
-    entries = kept.select("id", "n", "brief", F.size("prefix").alias("full"), F.posexplode("prefix").alias("at", "shingle"))
-    met = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
-    entries = _stored(entries.join(met, "shingle"))
+    entries = _stored(_met_entries(kept.select("id", "n", "brief", "rare", F.size("prefix").alias("full"), F.posexplode("prefix").alias("at", "shingle"))))
 
     links, components, before = None, None, float("inf")
     crowded = entries.where(F.col("docs") >= _CROWDED).drop("docs")
