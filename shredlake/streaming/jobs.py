@@ -135,10 +135,11 @@ def stream_quarantine_documents(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{root}/quarantine"
 
     def start() -> None:
-        docs = table_stream(spark, folder, "customer_docs").dropDuplicates(["doc_row_id"])
-        rejected = D.judge(D.typed_documents(docs)).where(F.col("reason").isNotNull())
+        judged = D.judge(D.typed_documents(table_stream(spark, folder, "customer_docs")))
+        rejected = judged.where(F.col("reason").isNotNull()).select("doc_row_id", "file_name", "position", "reason")
         query = (
-            rejected.select("doc_row_id", "file_name", "position", "reason")
+            # Only the ids of rejected documents are kept to recognise copies, not those of all.
+            rejected.dropDuplicates(["doc_row_id"])
             .writeStream.format("parquet")
             .option("path", out)
             .option("checkpointLocation", f"{root}/checkpoint")
