@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shredlake.llm.language_id import fit_languages, predict_languages
-from shredlake.llm.quality_ranking import fit_quality, score_quality
+from shredlake.llm.quality_ranking import fit_quality, score_quality, text_features
 from shredlake.llm.samples import held_out
 from shredlake.llm.toxicity import fit_ordinal, fit_severity, predict_severity
 from shredlake.llm.transcripts import fit_roles, recover_turns
@@ -62,6 +62,16 @@ def test_quality(spark):
     assert same.where("score < 0 or score > 1 or score is null").count() == 0
 
 
+def test_quality_learns_from_every_label(spark):
+    table = spark.range(13_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word "), F.repeat(F.lit("!"), (F.col("id") % 7).cast("int"))).alias("text"))
+    labels = table.select("doc_id", (F.col("doc_id") != 12_345).cast("int").alias("label"))
+    model = fit_quality(table, labels)
+    features = text_features([b"word " + b"!" * (k % 7) for k in range(13_000)])
+    assert np.allclose(model.center, features.mean(axis=0)) and np.allclose(model.scale, features.std(axis=0) + 1e-6, atol=1e-5)
+    # The only poor text is among those that are learnt from.
+    assert np.abs(model.weights).max() > 0
+
+
 def test_severity(spark):
     # The "insults" are made-up words.
     rng = random.Random(9)
