@@ -11,12 +11,13 @@ from shredlake.operators.graph import connected_components
 from shredlake.operators.similarity import near_duplicate_pairs
 from shredlake.plans import customer_jobs as CJ
 from shredlake.plans import documents as D
+from shredlake.workspace import growing
 
 
 def households(tables: dict[str, DataFrame]) -> DataFrame:
     """People connected by having lived at the same full address (county not compared)."""
     lived = tables["Abode"].select("person_id", "address_id").join(
-        tables["Address"].select("address_id", match_key("full_address").alias("g")), "address_id"
+        growing(tables["Address"].select("address_id", match_key("full_address").alias("g"))), "address_id"
     )
     comps = connected_components(lived.select("person_id"), lived, node="person_id", group="g")
     return comps.select("person_id", F.col("component").alias("household_id"), F.col("size").alias("household_size"))

@@ -97,6 +97,13 @@ def _shingles(text):
     return {" ".join(words[i : i + 3]) for i in range(len(words) - 2)}
 
 
+def test_connected_components_never_broadcast_people(spark):
+    lived = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "node int, group string")
+    found = connected_components(lived.select("node"), lived)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2), (2, 1, 2), (3, 3, 1)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicate_pairs_within_allowed_error(spark):
     rng = random.Random(3)
     vocab = [f"w{i}" for i in range(60)]
