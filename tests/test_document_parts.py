@@ -95,3 +95,11 @@ def test_pivot_comes_out_in_order_of_number(spark):
     words.repartition(7).write.parquet(f"{path}/counting_words.parquet")
     spark.createDataFrame([(2, "North"), (1, "South")], "ordinal int, label string").write.parquet(f"{path}/pivot_labels.parquet")
     assert [tuple(r) for r in WJ.pivot_words_by_region(spark, path).collect()] == [(n, "", f"n{n}") for n in sorted(numbers)]
+
+
+def test_documents_are_stored_parsed_and_without_their_text(spark):
+    rows = [(7, 2, "b", 0, json.dumps(ACCEPTED)), (5, 1, "a", 1, "[]"), (5, 1, "a", 1, "[]"), (9, 1, "a", 0, json.dumps(ACCEPTED))]
+    table = spark.createDataFrame(rows, "doc_row_id long, batch_no int, file_name string, position int, doc string")
+    judged = CJ.judged_documents(table, first_id=10)
+    assert "doc" not in judged.columns
+    assert {r["doc_row_id"]: (r["document_id"], r["reason"]) for r in judged.collect()} == {9: (10, None), 5: (11, "not a JSON object"), 7: (12, None)}
