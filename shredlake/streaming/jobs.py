@@ -135,8 +135,7 @@ def stream_quarantine_documents(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{root}/quarantine"
 
     def start() -> None:
-        judged = D.judge(D.typed_documents(table_stream(spark, folder, "customer_docs")))
-        rejected = judged.where(F.col("reason").isNotNull()).select("doc_row_id", "file_name", "position", "reason")
+        rejected = D.rejected(D.typed_documents(table_stream(spark, folder, "customer_docs")), ["doc_row_id", "file_name", "position"])
         query = (
             # Only the ids of rejected documents are kept to recognise copies, not those of all.
             rejected.dropDuplicates(["doc_row_id"])
