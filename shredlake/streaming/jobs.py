@@ -19,6 +19,7 @@ from shredlake.plans import documents as D
 from shredlake.plans import store
 from shredlake.plans import words as W
 from shredlake.plans import batch_jobs as BJ
+from shredlake.plans.customer_jobs import judged_documents
 from shredlake.plans.reports import BATCH_ONE_START
 from shredlake.sources.tables import read_table
 from shredlake.workspace import new_folder
@@ -105,15 +106,15 @@ def document_load_handler(root: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         done = BJ.last_commit(spark, root)
-        fresh = D.deliveries(batch)
-        offset = 0
+        fresh, offset = batch, 0
         if done:
             seen = BJ.committed_table(spark, done, "delivered", "doc_row_id bigint")
             fresh = fresh.join(seen, "doc_row_id", "left_anti")
             offset = done["documents"]
             # Rows arriving after their batch was committed load with the next batch.
             fresh = fresh.withColumn("batch_no", F.greatest("batch_no", F.lit(done["batch_no"] + 1)))
-        judged = D.judge(D.typed_documents(D.number_documents(fresh, first_id=offset)))
+        # Every table is derived from the parsed documents, which are therefore written first.
+        judged = judged_documents(fresh, first_id=offset)
         BJ.load_pending(judged, root, extra={"delivered": judged.select("doc_row_id", "batch_no")})
 
     return handle

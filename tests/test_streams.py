@@ -6,12 +6,14 @@ from collections import Counter
 
 import pytest
 
+from shredlake.plans import batch_jobs as BJ
 from shredlake.plans import customer_jobs as CJ
 from shredlake.plans import documents as D
 from shredlake.plans import word_jobs as WJ
 from shredlake.sources.tables import read_table
 from shredlake.plans.reports import BATCH_ONE_START
 from shredlake.streaming import jobs as SJ
+from shredlake.workspace import new_folder
 
 DOCUMENTS = "doc_row_id long, batch_no int, file_name string, position int, doc string"
 
@@ -54,3 +56,12 @@ def test_rejected_documents_are_parsed_once(spark):
     found = D.rejected(typed, ["doc_row_id"])
     assert _counted(found, found.columns) == _counted(D.judge(typed), found.columns)
     assert _parses(found) == 1
+
+
+def test_document_stream_loads_from_stored_documents(spark, monkeypatch):
+    loaded = []
+    monkeypatch.setattr(BJ, "load_pending", lambda judged, root, extra: loaded.append(judged))
+    table = spark.createDataFrame([(1, 1, "a", 0, "{}"), (1, 1, "a", 0, "{}"), (2, 1, "a", 1, "{}")], DOCUMENTS)
+    SJ.document_load_handler(new_folder(spark, "stream"))(table, 0)
+    assert sorted(r["document_id"] for r in loaded[0].collect()) == [0, 1]
+    assert _parses(loaded[0]) == 0
