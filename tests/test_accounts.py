@@ -13,6 +13,7 @@ from shredlake.plans import audit_jobs as U
 from shredlake.plans import batch_jobs as BJ
 from shredlake.plans import customer_jobs as CJ
 from shredlake.plans import customer_load as L
+from shredlake.plans.table_checks import check_counts, violation_list
 from shredlake.workspace import new_folder
 
 START = "shared start " * 66  # 858 characters, so two notes with it are one to the load
@@ -121,3 +122,20 @@ def test_drift_between_loads(spark, folder):
     changed = again["Note"].where(note != 3).withColumn("note_start", F.when(note == 2, "x").otherwise(F.upper("note_start")))
     found = U.table_drift(before["Note"], changed.unionByName(changed.where(note == 1).withColumn("note_id", F.lit(9).cast("long"))), "Note")
     assert rows(found, "*") == [("Note", 3, 3, 1, 1, 2, 1)]
+
+
+def test_new_rows_are_checked_against_stored_ones(spark, folder):
+    tables = CJ.normalized_tables(spark, folder)
+    none = {t: df.limit(0) for t, df in tables.items()}
+    both = lambda new: {t: tables[t].unionByName(new[t]) for t in L.TABLES}
+    assert violation_list(tables) == violation_list(both(none), none) == []
+    # A card stored already, under a new id, and a link to a person and a note that nobody stored.
+    card = tables["CreditCard"].where("credit_card_id = 1").withColumn("credit_card_id", F.lit(99).cast("long")).withColumn("cvc", F.lit(None).cast("string"))
+    link = tables["NotePerson"].where("note_customer_id = 1").withColumns({"person_id": F.lit(77).cast("long"), "note_id": F.lit(88).cast("long")})
+    new = {**none, "CreditCard": card, "NotePerson": link}
+    expected = {
+        ("CreditCard", "not_null:cvc", 1), ("CreditCard", "unique:person_id,card_number", 2), ("NotePerson", "unique:note_customer_id", 2),
+        ("NotePerson", "foreign_key:person_id", 1), ("NotePerson", "foreign_key:note_id", 1),
+    }
+    assert set(violation_list(both(new), new)) == set(violation_list(both(new))) == expected
+    assert len(check_counts(both(new), new)) < 10

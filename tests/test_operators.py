@@ -14,6 +14,15 @@ from shredlake.operators.similarity import near_duplicate_pairs
 from shredlake.plans import words as W
 
 
+def test_numbering_drops_copies_and_needs_no_join(spark):
+    rows = spark.createDataFrame([(k % 50, None if k % 50 < 3 else str(k % 50), "text") for k in range(200)], "k long, name string, text string")
+    got = assign_ids(rows, ["name", "k"], "id", start_after=6, num_partitions=5, copies=False)
+    assert "Join" not in got._jdf.queryExecution().executedPlan().toString()
+    expected = sorted({(r["name"] is not None, r["name"] or "", r["k"]) for r in rows.collect()})
+    assert [(r["k"], r["id"]) for r in got.orderBy("id").collect()] == [(k, 7 + at) for at, (_, _, k) in enumerate(expected)]
+    assert assign_ids(rows.limit(0), ["k"], "id").collect() == []
+
+
 def test_assign_ids_is_dense_ordered_and_continues_after_start(spark):
     rng = random.Random(5)
     rows = [(rng.choice([None, *range(50)]), i) for i in range(400)]
