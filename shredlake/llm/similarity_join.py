@@ -14,7 +14,8 @@ In crowded shingles each document is first compared with a few central ones; the
 then looks only at pairs that aren't connected yet.  Each document has a parity sketch: bit k
 tells whether an odd number of its shingles falls on k.  Two sketches differ in at most as many
 bits as the sets differ in shingles, so pairs whose sketches differ in too many are left out
-without a loss.  Every other pair is verified exactly.
+without a loss.  Pairs that pass are compared by wider sketches, which grow with the document,
+and only those that pass again by their whole sets, which are many times larger.
 """
 
 from __future__ import annotations
@@ -50,10 +51,23 @@ def _texts(batch: pa.RecordBatch, column: int = 1) -> list[bytes | None]:
     return batch.column(column).cast(pa.binary()).to_pylist()
 
 
-def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """The parity sketch of a set of shingles."""
-    places = (shingles & np.uint64(64 * len(_SKETCH) - 1)).view(np.int64)
-    return np.packbits(np.bincount(places, minlength=64 * len(_SKETCH)) & 1).view(np.uint64)
+def _sketch(shingles: np.ndarray, bits: int = 64 * len(_SKETCH)) -> np.ndarray:
+    """The parity sketch of a set of shingles; ``bits`` is a power of two."""
+    places = (shingles & np.uint64(bits - 1)).view(np.int64)
+    return np.packbits(np.bincount(places, minlength=bits) & 1).view(np.uint64)
+
+
+def _wide_sketch(shingles: np.ndarray) -> bytes:
+    """A parity sketch with at least four bits a shingle."""
+    return _sketch(shingles, max(64, 1 << (4 * len(shingles) - 1).bit_length())).tobytes()
+
+
+def _differing_bits(a: bytes, b: bytes) -> int:
+    """In how many bits two sketches differ, the wider one folded to the width of the other."""
+    one, other = np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)
+    width = min(len(one), len(other))
+    one, other = (np.bitwise_xor.reduce(s.reshape(-1, width), axis=0) for s in (one, other))
+    return int(np.bitwise_count(one ^ other).sum())
 
 
 def _profiles(size: int):
@@ -100,9 +114,10 @@ def _profiles(size: int):
     return run
 
 
-def _prefixes(size: int, percent: int, frequent):
+def _prefixes(size: int, percent: int, frequent, copies):
     """Per text its number of shingles, its prefix in the global order, that one's brief part and
-    how many of its entries, the first ones, aren't among the most frequent shingles."""
+    how many of its entries, the first ones, aren't among the most frequent shingles; and whether
+    its slot is in the filter of copies."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = frequent.value
@@ -129,48 +144,82 @@ def _prefixes(size: int, percent: int, frequent):
             offsets = np.concatenate(([0], np.cumsum([len(p) for p in found]))).astype(np.int32)
             flat = np.concatenate(found) if found else np.empty(0, dtype=np.int64)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(briefs, pa.int32()), pa.array(rares, pa.int32()), lists], ["id", "n", "brief", "rare", "prefix"])
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(briefs, pa.int32()), pa.array(rares, pa.int32()), lists, _in_filter(copies, batch.column(2))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "brief", "rare", "prefix", "may_be_copy"])
 
     return run
 
 
-def _sets(size: int, wanted):
-    """The whole shingle sets of the texts whose slot is in the filter."""
+def _slot(column: str):
+    return F.pmod(F.xxhash64(column), F.lit(_FILTER_BITS)).cast("long")
+
+
+def _filter_of(ids: DataFrame):
+    """A hashed filter of fixed size of the column ``id``, for all tasks; it holds some other ids too."""
+    slots = ids.select(_slot("id").alias("slot")).groupBy(F.expr("slot div 32").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 32 as int)))").alias("bits")).toPandas()
+    words = np.zeros(_FILTER_BITS // 32, dtype="<u4")
+    words[slots["word"].to_numpy(dtype=np.int64)] = slots["bits"].to_numpy(dtype=np.int64)
+    return ids.sparkSession.sparkContext.broadcast(words.view(np.uint8))
+
+
+def _in_filter(wanted, slots: pa.Array) -> pa.Array:
+    slot = slots.to_numpy()
+    return pa.array((wanted.value[slot >> 3] >> (slot & 7) & 1).astype(bool))
+
+
+def _of_wanted(size: int, wanted, made, kind: pa.DataType):
+    """(id, n, made) of the texts whose slot is in the filter, ``made`` from their shingle sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = wanted.value
         for batch in batches:
-            slot = batch.column(2).to_numpy()
-            batch = batch.filter(pa.array((bits[slot >> 3] >> (slot & 7) & 1).astype(bool)))
+            batch = batch.filter(_in_filter(wanted, batch.column(2)))
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                found = [shingles(words, size).view(np.int64) for words in word_hashes(_texts(part))]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "items"])
+                sets = [shingles(words, size) for words in word_hashes(_texts(part))]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([made(s) for s in sets], kind)], ["id", "n", "made"])
 
     return run
 
 
-def _slot(column: str):
-    return F.pmod(F.xxhash64(column), F.lit(_FILTER_BITS)).cast("long")
+def _with_both(pairs: DataFrame, made: DataFrame) -> DataFrame:
+    """The pairs (a, b) with what was made of either document."""
+    for side in ("a", "b"):
+        pairs = pairs.join(made.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("made").alias(f"made_{side}")), side)
+    return pairs.select("a", "b", "n_a", "n_b", "made_a", "made_b")
+
+
+def _close_sketches(percent: int):
+    """The pairs whose wide sketches differ in no more bits than the sets of linked documents may."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
+            sketches = zip(batch.column(4).to_pylist(), batch.column(5).to_pylist())
+            close = [(100 + percent) * _differing_bits(*s) <= (100 - percent) * sum(n) for n, s in zip(sizes, sketches)]
+            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
+
+    return run
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough, checked on the whole sets.
 
     The sets of the documents in question are hashed again from their texts.  A hashed filter of
-    fixed size tells which; where it errs, a set is made in vain.
+    fixed size tells which; where it errs, a set is made in vain.  Wide sketches of the sets are
+    compared first, so that whole sets are shuffled for few pairs that don't link.
     """
-    spark = texts.sparkSession
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    slots = ids.select(_slot("id").alias("slot")).groupBy(F.expr("slot div 32").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 32 as int)))").alias("bits")).toPandas()
-    words = np.zeros(_FILTER_BITS // 32, dtype="<u4")
-    words[slots["word"].to_numpy(dtype=np.int64)] = slots["bits"].to_numpy(dtype=np.int64)
-    wanted = spark.sparkContext.broadcast(words.view(np.uint8))
-    sets = _stored(texts.select("id", "text", _slot("id").alias("slot")).mapInArrow(_sets(size, wanted), "id long, items array<long>"))
-    left = sets.select(F.col("id").alias("a"), F.col("items").alias("items_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("items").alias("items_b"))
-    both = pairs.join(left, "a").join(right, "b").withColumn("same", F.size(F.array_intersect("items_a", "items_b")))
-    return freeze(both.where(100 * F.col("same") >= percent * (F.size("items_a") + F.size("items_b") - F.col("same"))).select("a", "b"))
+    texts = texts.select("id", "text", _slot("id").alias("slot"))
+
+    def made_of(pairs: DataFrame, made, kind: pa.DataType, ddl: str) -> DataFrame:
+        wanted = _filter_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+        return _stored(texts.mapInArrow(_of_wanted(size, wanted, made, kind), f"id long, n long, made {ddl}"))
+
+    pairs = freeze(pairs)
+    sketches = made_of(pairs, _wide_sketch, pa.binary(), "binary")
+    close = freeze(_with_both(pairs, sketches).mapInArrow(_close_sketches(percent), "a long, b long").distinct())
+    sets = made_of(close, lambda s: s.view(np.int64), pa.list_(pa.int64()), "array<long>")
+    both = _with_both(close, sets).withColumn("same", F.size(F.array_intersect("made_a", "made_b")))
+    return freeze(both.where(100 * F.col("same") >= percent * (F.col("n_a") + F.col("n_b") - F.col("same"))).select("a", "b"))
 
 
 def _close_in_size(percent: int):
@@ -203,13 +252,20 @@ def _central_pairs(crowded: DataFrame, sketches: DataFrame, percent: int, turn:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _met_entries(entries: DataFrame) -> DataFrame:
+def _met_entries(entries: DataFrame, percent: int) -> DataFrame:
     """The entries whose shingle is in several prefixes, with the number of those as ``docs``.
 
-    Most entries are rare shingles, which are shuffled once.  The most frequent ones, at most
-    ``_FREQUENT`` different shingles, are counted before the shuffle and stay where they are.
+    Most entries are rare shingles, which are shuffled once.  Of those, only entries are kept that
+    another one can pair with: of documents close in size, the shorter has it in its brief part.
+    The most frequent ones, at most ``_FREQUENT`` different shingles, are counted before the
+    shuffle and stay where they are.
     """
-    rare = entries.where("at < rare").withColumn("docs", F.count(F.lit(1)).over(Window.partitionBy("shingle")))
+    by_size = Window.partitionBy("shingle").orderBy("n", "id")
+    brief = F.when(F.col("at") < F.col("brief"), F.col("n"))
+    shorter = F.last(brief, ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    longer = F.lead("n").over(by_size)
+    pairs = (100 * shorter >= percent * F.col("n")) | (100 * brief >= percent * longer)
+    rare = entries.where("at < rare").withColumns({"docs": F.count(F.lit(1)).over(Window.partitionBy("shingle")), "pairs": pairs}).where("pairs").drop("pairs")
     often = entries.where("at >= rare")
     often = often.join(F.broadcast(often.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"))), "shingle")
     return rare.unionByName(often).where("docs > 1").drop("rare")
@@ -267,9 +323,13 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     order = np.argsort(known)
     frequent = spark.sparkContext.broadcast((known[order], counts[order]))
 
-    prefixes = texts.mapInArrow(_prefixes(shingle_words, percent, frequent), "id long, n long, brief int, rare int, prefix array<long>")
-    kept = _stored(prefixes.join(firsts.where("id = first and n > 0").select("id"), "id", "left_semi"))
-    entries = _stored(_met_entries(kept.select("id", "n", "brief", "rare", F.size("prefix").alias("full"), F.posexplode("prefix").alias("at", "shingle"))))
+    copies = _filter_of(firsts.where("id <> first").select("id"))
+    slotted = texts.select("id", "text", _slot("id").alias("slot"))
+    prefixes = _stored(slotted.mapInArrow(_prefixes(shingle_words, percent, frequent, copies), "id long, n long, brief int, rare int, prefix array<long>, may_be_copy boolean"))
+    # Only documents that may be copies are looked up, so most prefixes aren't shuffled.
+    unsure = prefixes.where("may_be_copy").join(firsts.where("id = first").select("id"), "id", "left_semi")
+    kept = prefixes.where("not may_be_copy").unionByName(unsure)
+    entries = _stored(_met_entries(kept.select("id", "n", "brief", "rare", F.size("prefix").alias("full"), F.posexplode("prefix").alias("at", "shingle")), percent))
 
     links, components, before = None, None, float("inf")
     crowded = entries.where(F.col("docs") >= _CROWDED).drop("docs")
@@ -284,7 +344,7 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
         new = _verified(texts, _central_pairs(still, sketches, percent, turn), shingle_words, percent)
         links = new if links is None else links.union(new)
         components = linked_components(links)
-    rest = _verified(texts, freeze(_all_pairs(_open_entries(entries.drop("docs"), components), sketches, percent)), shingle_words, percent)
+    rest = _verified(texts, _all_pairs(_open_entries(entries.drop("docs"), components), sketches, percent), shingle_words, percent)
     components = linked_components(rest if links is None else links.union(rest))
 
     named = firsts.join(components.withColumnRenamed("node", "first"), "first", "left")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from shredlake.llm.similarity_join import similar_documents
+import numpy as np
+
+from shredlake.llm.similarity_join import _differing_bits, _met_entries, _wide_sketch, similar_documents
 
 SCHEMA = "doc_id long, text string, id long, shingle long"
 
@@ -48,3 +50,20 @@ def test_equals_comparing_all_pairs(spark):
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_keeps_only_entries_that_can_pair(spark):
+    # (id, n, shingle, at): of two documents close in size, the shorter needs the shingle in its brief part.
+    rows = [(1, 100, 7, 0), (2, 40, 7, 0), (3, 100, 8, 0), (4, 110, 8, 15), (5, 100, 9, 15), (6, 110, 9, 0), (7, 50, 9, 0)]
+    entries = spark.createDataFrame([(i, n, 10, 99, 20, at, s) for i, n, s, at in rows], "id long, n long, brief int, rare int, full int, at int, shingle long")
+    assert {(r["id"], r["docs"]) for r in _met_entries(entries, 85).collect()} == {(3, 2), (4, 2)}
+
+
+def test_wide_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(5)
+    for size, other in ((1, 2), (60, 70), (900, 1100), (1000, 3)):
+        values = rng.integers(0, 1 << 63, size + other, dtype=np.uint64)
+        a, b = values[:size], values[size // 2 : size // 2 + other]
+        differing = _differing_bits(_wide_sketch(a), _wide_sketch(b))
+        assert differing <= len(np.setxor1d(a, b))
+        assert _differing_bits(_wide_sketch(a), _wide_sketch(a)) == 0
