@@ -139,3 +139,10 @@ def test_new_rows_are_checked_against_stored_ones(spark, folder):
     }
     assert set(violation_list(both(new), new)) == set(violation_list(both(new))) == expected
     assert len(check_counts(both(new), new)) < 10
+
+
+def test_batches_are_written_without_partitions(spark, folder):
+    root = new_folder(spark, "unpartitioned")
+    BJ.load_pending(CJ.documents_of(spark, folder), root)
+    # Partitioned by batch, whole documents would be sorted once more.
+    assert not any("batch_no=" in file for file in spark.read.parquet(f"{root}/run-*/staging").inputFiles())
