@@ -146,3 +146,12 @@ def test_batches_are_written_without_partitions(spark, folder):
     BJ.load_pending(CJ.documents_of(spark, folder), root)
     # Partitioned by batch, whole documents would be sorted once more.
     assert not any("batch_no=" in file for file in spark.read.parquet(f"{root}/run-*/staging").inputFiles())
+
+
+def test_stopped_run_has_not_begun_later_batches(spark, folder):
+    root = new_folder(spark, "stopped")
+    with pytest.raises(BJ.store.LoadStopped):
+        BJ.load_pending(CJ.documents_of(spark, folder), root, stop_before=2)
+    written = spark.read.parquet(f"{root}/run-*/staging")
+    assert rows(written, "batch_no", "document_id") == [(1, 0), (2, 1)]
+    assert BJ.last_commit(spark, root)["batch_no"] == 1
