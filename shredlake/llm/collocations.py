@@ -5,55 +5,71 @@ piece of text, stripes of one prefix are merged element by element, and the merg
 everything: how often a phrase occurs, how often its parts do, and how often the most frequent
 phrase around it does.
 
-The stripes grow one word at a time.  A phrase can only be frequent if the phrases in it are, so
-the frequent ones of one length thin out the text for the next.  They are passed on as a hashed
-filter of fixed size: where it errs, a phrase is counted in vain, but none is lost.  Stripes of
-very common prefixes are cut up by next word, so that none is merged in a single task.
+Most phrases of a text are rare, and shuffling them all would take many times the text's own
+size.  So phrases are first counted by a hash of a few bits, their slot in a sketch, of which a
+shuffled entry takes one or two bytes.  Only phrases whose slot is frequent are then counted by
+their words: where the sketch errs, a phrase is counted in vain, but none is lost.  As a phrase can
+only be frequent if the phrases in it are, the sketch of pairs also thins out longer phrases.
+Stripes of very common prefixes are cut up by next word, so that none is merged in a single task.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from shredlake.workspace import freeze
+from shredlake.workspace import freeze, stored
 
 LONGEST = 4
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _FOLD = bytes.maketrans(_ENDS + bytes(range(65, 91)), b"." * len(_ENDS) + bytes(range(97, 123)))
-_PIECE = 1 << 20  # words counted at once
-_FILTER_BITS = 1 << 26
+_PIECE = 1 << 22  # words counted at once
+_PART_BITS = 16  # a sketch is summed in parts of so many slots
+_MOST_BITS = 30
 _SHARE = 1000  # a prefix with more than this part of a language's words is very common
-_CUTS = 64  # pieces of its stripe
-# A stripe's words are shuffled as one text, since words have no spaces.
-_STRIPE = "lang string, prefix string, cut int, next string, n array<int>"
+_CUTS = 1 << 10  # parts of a language's phrases, by prefix, or by next word after very common ones
+# The phrases of a cut are shuffled as one row, with their prefixes in one text and their next words
+# in another: words have no spaces, and no phrase has a full stop.
+_STRIPES = "lang string, cut int, prefix string, next string, n array<int>"
+_SKETCH = "part int, gaps binary, n binary"
 
 
 def _hash(text: bytes) -> int:
     return xxh64_intdigest(text, 42)
 
 
-def _slot(lang: np.uint64, prefix: np.ndarray, following: np.ndarray) -> np.ndarray:
-    """Filter slots of phrases, from the hashes of language, prefix and next word."""
-    return (lang << np.uint64(2) ^ prefix << np.uint64(1) ^ following) & np.uint64(_FILTER_BITS - 1)
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers as all their lowest bytes, then all second ones and so on: mostly zeros, which compress well."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
 
 
-def _slot_column() -> Column:
-    mixed = F.shiftleft(F.xxhash64("lang"), 2).bitwiseXOR(F.shiftleft(F.xxhash64("prefix"), 1)).bitwiseXOR(F.xxhash64("next"))
-    return mixed.bitwiseAND(F.lit(_FILTER_BITS - 1))
+def _of_planes(planes: bytes, dtype: str) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    return np.frombuffer(planes, np.uint8).reshape(size, -1).T.copy().view(dtype).ravel()
+
+
+@dataclass(frozen=True)
+class _Known:
+    """What tasks know of the whole text."""
+
+    bits: int  # a sketch has 2 ** bits slots
+    frequent: dict[int, np.ndarray] = field(default_factory=dict)  # by width of the prefix: a bit for each slot
+    common: dict[str, list[str]] = field(default_factory=dict)  # very common prefixes of each language
 
 
 class _Counter:
-    """Counts stripes over pieces of text, for prefixes of some numbers of words."""
+    """Counts phrases over pieces of text, for prefixes of some numbers of words."""
 
-    def __init__(self, widths: tuple[int, ...], known: tuple[np.ndarray, dict[str, list[str]]] | None):
+    def __init__(self, widths: tuple[int, ...], known: _Known | None):
         self.widths, self.known = widths, known
         self.clear()
 
@@ -67,74 +83,85 @@ class _Counter:
     def add(self, lang: str, text: bytes) -> None:
         ids = self.ids
         words = text.translate(_FOLD).replace(b".", b" . ").split()
-        self.texts.setdefault(lang, []).append(np.array([ids[w] for w in words] + [0], dtype=np.int64))
+        self.texts.setdefault(lang, []).append(np.array([ids[w] for w in words] + [0], dtype=np.int32))
         self.size += len(words) + 1
 
-    def stripes(self) -> Iterator[pa.RecordBatch]:
+    def _pieces(self) -> Iterator[tuple[str, np.ndarray]]:
+        """Each language's text as numbers of words, 0 between pieces that no phrase crosses."""
         words = list(self.ids)
         self.names = pa.array(words, pa.binary()).cast(pa.string())
         self.hashes = np.fromiter(map(_hash, words), dtype=np.uint64, count=len(words))
         for lang, texts in self.texts.items():
-            yield from self._of_language(lang, np.concatenate(texts))
+            yield lang, np.concatenate(texts)
         self.clear()
 
-    def _frequent(self, lang: str, prefix: np.ndarray | np.uint64, at: np.ndarray) -> np.ndarray:
-        slot = _slot(np.uint64(_hash(lang.encode())), prefix, self.hashes[at]).view(np.int64)
-        return (self.known[0][slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
-
-    def _of_language(self, lang: str, text: np.ndarray) -> Iterator[pa.RecordBatch]:
-        # Whether a phrase may go on from each word to the next.
-        goes_on = np.zeros(len(text), dtype=bool)
+    def _phrases(self, lang: str, text: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """By width of the prefix, from 1 on: where phrases start that may be frequent, and their slots."""
         live = np.flatnonzero(text)
-        if self.widths == (1,):
-            live = live[self._frequent(lang, np.uint64(_hash(b"")), text[live])]
-            fine = np.zeros(len(text), dtype=bool)
-            fine[live] = True
-            goes_on[:-1] = fine[:-1] & fine[1:]
-        elif self.widths[0] > 1:
-            pairs = np.flatnonzero((text[:-1] != 0) & (text[1:] != 0))
-            goes_on[pairs] = self._frequent(lang, self.hashes[text[pairs]], text[pairs + 1])
-        prefix = text
-        for width in range(self.widths[-1] + 1):
-            if width:
-                live = live[goes_on[live + width - 1]]
-                if width == 1 and self.widths == (1,):
-                    key = text[live] * len(self.names) + text[live + 1]
-                else:
-                    key = prefix[live] * len(self.names) + text[live + width]
-            else:
-                key = text[live]
-            if width == 0 and 0 not in self.widths:
+        mixed = self.hashes[text[live]] ^ np.uint64(_hash(lang.encode()))
+        for width in range(1, self.widths[-1] + 1):
+            # A phrase consists of two that are one word shorter, the second starting a word later.
+            starts = np.zeros(len(text), dtype=bool)
+            starts[live] = True
+            both = starts[live + 1]
+            live, mixed = live[both], mixed[both]
+            mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + self.hashes[text[live + width]]
+            slots = (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - self.known.bits)).view(np.int64)
+            if width in self.known.frequent:
+                frequent = (self.known.frequent[width][slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+                live, mixed, slots = live[frequent], mixed[frequent], slots[frequent]
+            yield width, live, slots
+
+    def sketch(self) -> Iterator[pa.RecordBatch]:
+        """How many phrases fall into each slot: the gaps between slots that have any, and their numbers."""
+        found = [slots for lang, text in self._pieces() for width, _, slots in self._phrases(lang, text) if width in self.widths]
+        slots, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
+        parts, starts = np.unique(slots >> _PART_BITS, return_index=True)
+        ends = np.append(starts, len(slots))[1:]
+        inside, counts = slots & (1 << _PART_BITS) - 1, counts.astype("<u4")
+        gaps = [_planes(np.diff(inside[a:b], prepend=0).astype("<u2")) for a, b in zip(starts, ends)]
+        numbers = [_planes(counts[a:b]) for a, b in zip(starts, ends)]
+        yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(gaps, pa.binary()), pa.array(numbers, pa.binary())], ["part", "gaps", "n"])
+
+    def stripes(self) -> Iterator[pa.RecordBatch]:
+        for lang, text in self._pieces():
+            if self.widths == (0,):
+                counts = np.bincount(text)
+                counts[0] = 0
+                words = np.flatnonzero(counts)
+                yield self._rows(lang, [words], counts[words])
                 continue
-            _, first, inverse, counts = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-            if width in self.widths:
-                yield self._rows(lang, text, live[first], width, counts)
-            prefix = np.zeros(len(text), dtype=np.int64)
-            prefix[live] = inverse
-
-    def _rows(self, lang: str, text: np.ndarray, at: np.ndarray, width: int, counts: np.ndarray) -> pa.RecordBatch:
-        """Stripes of the phrases at some places, which are sorted by prefix."""
-        following = text[at + width]
-        if width:
-            prefixes = pc.binary_join_element_wise(*(self.names.take(pa.array(text[at + k])) for k in range(width)), " ")
-            common = pc.is_in(prefixes, value_set=pa.array(self.known[1].get(lang, []), pa.string())).to_numpy(zero_copy_only=False)
-        else:
-            prefixes, common = pa.array([""] * len(at), pa.string()), np.ones(len(at), dtype=bool)
-        cut = np.where(common, (self.hashes[following] % np.uint64(_CUTS)).astype(np.int32), 0)
-        # Each prefix's phrases lie together; only common ones need sorting into cuts.
-        codes = prefixes.dictionary_encode().indices.to_numpy()
-        order = np.lexsort((cut, codes))
-        codes, cut = codes[order], cut[order]
-        starts = np.flatnonzero(np.concatenate(([True], (codes[1:] != codes[:-1]) | (cut[1:] != cut[:-1])))[: len(at)])
-        offsets = pa.array(np.append(starts, len(at)), pa.int32())
-        words = pc.binary_join(pa.ListArray.from_arrays(offsets, self.names.take(pa.array(following[order]))), " ")
-        numbers = pa.ListArray.from_arrays(offsets, pa.array(counts[order], pa.int32()))
-        columns = [pa.array([lang] * len(starts), pa.string()), prefixes.take(pa.array(order[starts])), pa.array(cut[starts], pa.int32()), words, numbers]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "prefix", "cut", "next", "n"])
-
-
-def _merged(texts: DataFrame, widths: tuple[int, ...], known, least: int) -> DataFrame:
-    """(lang, prefix, next, n) of the frequent phrases with prefixes of ``widths`` words."""
+            prefix = text.astype(np.int64)
+            for width, live, _ in self._phrases(lang, text):
+                key = prefix[live] * len(self.names) + text[live + width]
+                _, first, inverse, counts = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+                if width in self.widths:
+                    yield self._rows(lang, [text[live[first] + k] for k in range(width + 1)], counts)
+                prefix[live] = inverse
+
+    def _rows(self, lang: str, phrases: list[np.ndarray], counts: np.ndarray) -> pa.RecordBatch:
+        """Phrases, given by their first words, second words and so on, with those of one cut in a row."""
+        *before, following = phrases
+        prefixes, mixed = pa.array([""] * len(counts), pa.string()), self.hashes[following]
+        if before:
+            prefixes = pc.binary_join_element_wise(*(self.names.take(pa.array(words)) for words in before), " ")
+            common = pc.is_in(prefixes, value_set=pa.array(self.known.common.get(lang, []), pa.string())).to_numpy(zero_copy_only=False)
+            mixed = np.where(common, mixed, sum(self.hashes[words] << np.uint64(k) for k, words in enumerate(before)))
+        cuts = mixed % np.uint64(_CUTS)
+        order = np.argsort(cuts, kind="stable")  # phrases of one prefix stay together
+        cuts, starts = np.unique(cuts[order], return_index=True)
+        offsets = pa.array(np.append(starts, len(counts)), pa.int32())
+
+        def joined(values: pa.Array, separator: str) -> pa.Array:
+            return pc.binary_join(pa.ListArray.from_arrays(offsets, values), separator)
+
+        words, numbers = self.names.take(pa.array(following[order])), pa.array(counts[order], pa.int32())
+        columns = [pa.array([lang] * len(cuts), pa.string()), pa.array(cuts.astype(np.int32)), joined(prefixes.take(pa.array(order)), "."), joined(words, " "), pa.ListArray.from_arrays(offsets, numbers)]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "cut", "prefix", "next", "n"])
+
+
+def _counted(texts: DataFrame, widths: tuple[int, ...], known: Broadcast | None, count: Callable[[_Counter], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """What ``count`` makes of every piece of the texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _Counter(widths, known.value if known else None)
@@ -142,26 +169,44 @@ def _merged(texts: DataFrame, widths: tuple[int, ...], known, least: int) -> Dat
             for lang, text in zip(batch.column(0), batch.column(1).cast(pa.binary())):
                 counter.add(lang.as_py(), text.as_py())
                 if counter.size >= _PIECE:
-                    yield from counter.stripes()
-        yield from counter.stripes()
+                    yield from count(counter)
+        yield from count(counter)
 
-    stripes = texts.mapInArrow(run, _STRIPE).repartition("lang", "prefix", "cut")
-    items = F.arrays_zip(F.split("next", " ").alias("next"), F.col("n"))
-    entries = stripes.select("lang", "prefix", "cut", F.inline(items)).groupBy("lang", "prefix", "cut", "next")
+    return texts.mapInArrow(run, schema)
+
+
+def _merged(texts: DataFrame, widths: tuple[int, ...], known: Broadcast | None, least: int) -> DataFrame:
+    """(lang, prefix, next, n) of the frequent phrases with prefixes of ``widths`` words."""
+    stripes = _counted(texts, widths, known, _Counter.stripes, _STRIPES).repartition("lang", "cut")
+    phrases = F.arrays_zip(F.split("prefix", r"\.").alias("prefix"), F.split("next", " ").alias("next"), F.col("n"))
+    entries = stripes.select("lang", "cut", F.inline(phrases)).groupBy("lang", "cut", "prefix", "next")
     return entries.agg(F.sum("n").alias("n")).where(F.col("n") >= least).drop("cut")
 
 
-def _filter_of(phrases: DataFrame, totals: DataFrame):
-    """The hashed filter of phrases, and the very common ones of each language, for all tasks."""
-    slots = phrases.select(_slot_column().alias("slot"))
-    words = slots.groupBy(F.expr("slot div 32").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 32 as int)))").alias("bits")).toPandas()
-    bits = np.zeros(_FILTER_BITS // 32, dtype="<u4")
-    bits[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
+def _frequent_slots(texts: DataFrame, widths: tuple[int, ...], known: _Known, least: int) -> np.ndarray:
+    """A bit for each slot of a sketch: whether ``least`` phrases with prefixes of ``widths`` words fall into it."""
+
+    def total(part: pa.Table) -> pa.Table:
+        sums = np.zeros(1 << _PART_BITS, dtype=np.int64)
+        for gaps, counts in zip(part["gaps"], part["n"]):
+            sums[np.cumsum(_of_planes(gaps.as_py(), "<u2"), dtype=np.int64)] += _of_planes(counts.as_py(), "<u4")
+        frequent = np.packbits(sums >= least, bitorder="little").tobytes()
+        return pa.table({"part": part["part"][:1], "frequent": pa.array([frequent], pa.binary())})
+
+    shared = texts.sparkSession.sparkContext.broadcast(known)
+    parts = _counted(texts, widths, shared, _Counter.sketch, _SKETCH).groupBy("part").applyInArrow(total, "part int, frequent binary")
+    slots = np.zeros((1 << known.bits - _PART_BITS, 1 << _PART_BITS - 3), dtype=np.uint8)
+    for part, frequent in parts.collect():
+        slots[part] = np.frombuffer(frequent, np.uint8)
+    return slots.ravel()
+
+
+def _common(phrases: DataFrame, totals: DataFrame) -> dict[str, list[str]]:
+    """The very common phrases of each language: at most _SHARE of one length can have so large a share."""
     common: dict[str, list[str]] = {}
-    # At most _SHARE phrases of one length and language can each have so large a share.
     for lang, phrase in phrases.join(totals, "lang").where(F.col("n") > F.col("total") / _SHARE).select("lang", _phrase()).collect():
         common.setdefault(lang, []).append(phrase)
-    return phrases.sparkSession.sparkContext.broadcast((bits.view(np.uint8), common))
+    return common
 
 
 def _phrase() -> Column:
@@ -194,11 +239,16 @@ def mine_collocations(documents: DataFrame, text_col: str = "text", lang_col: st
     language is ``und``, a null text empty.  Other columns are ignored.  No texts, no rows.
     """
     texts = documents.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
-    words = freeze(_merged(texts, (0,), None, 1))
+    words = stored(_merged(texts, (0,), None, 1))
     totals = freeze(words.groupBy("lang").agg(F.sum("n").alias("total")))
     levels = [words.where(F.col("n") >= least)]
+    # With a slot for every two to four words, rare phrases hardly ever fill one together.
+    size = totals.agg(F.sum("total")).first()[0] or 0
+    known = _Known(min(max((size // 4).bit_length(), _PART_BITS), _MOST_BITS))
     for widths in ((1,), tuple(range(2, LONGEST))):
-        levels.append(freeze(_merged(texts, widths, _filter_of(levels[-1], totals), least)))
+        slots = _frequent_slots(texts, widths, known, least)
+        known = _Known(known.bits, known.frequent | dict.fromkeys(widths, slots), _common(levels[-1], totals))
+        levels.append(stored(_merged(texts, widths, texts.sparkSession.sparkContext.broadcast(known), least)))
     table = levels[0].union(levels[1]).union(levels[2])
     phrases = freeze(table.select("lang", _phrase().alias("phrase"), F.col("n").alias("a"), "prefix"))
 

@@ -63,3 +63,14 @@ def test_counter_adds_up_texts():
         counter.add("en", text)
     stripes = [row for batch in counter.stripes() for row in batch.to_pylist()]
     assert {word: n for row in stripes for word, n in zip(row["next"].split(" "), row["n"])} == {"a": 3, "b": 2}
+
+
+def test_rare_phrases_are_not_shuffled_by_their_words(spark):
+    rows = [(f"common pair. rare w{k} x{k}", "en") for k in range(40)]
+    texts = spark.createDataFrame(rows, "text string, lang string").select("lang", "text")
+    known = collocations._Known(20)
+    frequent = collocations._frequent_slots(texts, (1,), known, 30)
+    counter = collocations._Counter((1,), collocations._Known(20, {1: frequent}))
+    for text, lang in rows:
+        counter.add(lang, text.encode())
+    assert [(row["prefix"], row["next"], row["n"]) for batch in counter.stripes() for row in batch.to_pylist()] == [("common", "pair", [40])]
