@@ -37,16 +37,17 @@ def load_by_account(spark: SparkSession, folder: str) -> DataFrame:
     The person is named as in the account's first document.  Of notes, addresses, cards, emails
     and phones that several documents bring, those of the first one are stored.
     """
-    judged = with_lasting_persons(CJ.documents_of(spark, folder))
-    tables = CJ.run_load(judged, new_folder(spark, "accounts"), CJ.LOAD_TS)
-    parts = {"documents": D.accepted(judged).select(F.col(L.PERSON).alias("person_id"))}
+    judged = CJ.documents_of(spark, folder)
+    described = D.accepted(with_lasting_persons(judged))
+    tables = CJ.run_load(judged, new_folder(spark, "accounts"), CJ.LOAD_TS, described=described)
+    parts = {"documents": described.select(F.col(L.PERSON).alias("person_id"))}
     parts |= dict(zip(("notes", "abodes", "cards", "emails", "phones"), (tables[t].select("person_id") for t in PERSONAL)))
     counted = None
     for name, rows in parts.items():
         rows = rows.select("person_id", F.lit(name).alias("part"))
         counted = rows if counted is None else counted.unionByName(rows)
     counts = counted.groupBy("person_id").agg(*(F.count(F.when(F.col("part") == name, 1)).alias(name) for name in parts))
-    accounts = D.accepted(judged).where(F.col("document_id") == F.col(L.PERSON)).select(F.col("document_id").alias("person_id"), "account_ref")
+    accounts = described.where(F.col("document_id") == F.col(L.PERSON)).select(F.col("document_id").alias("person_id"), "account_ref")
     return tables["Person"].select("person_id", "full_name").join(accounts, "person_id").join(counts, "person_id").select("person_id", "account_ref", "full_name", *parts)
 
 

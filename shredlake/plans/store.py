@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shredlake.workspace import CODEC
+
 COMMIT = "_commit"
 
 
@@ -35,7 +37,7 @@ def write_tables(tables: dict[str, DataFrame], folder: str, record: dict | None
     names = list(tables)
     if stop_after is not None:
         names = names[:stop_after]
-    run_together([lambda n=name: tables[n].write.mode("errorifexists").parquet(f"{folder}/{n}") for name in names])
+    run_together([lambda n=name: tables[n].write.mode("errorifexists").parquet(f"{folder}/{n}", compression=CODEC) for name in names])
     if stop_after is not None:
         raise LoadStopped(f"stopped after {stop_after} tables in {folder}")
     write_record(spark, folder, record)

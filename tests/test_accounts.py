@@ -89,6 +89,18 @@ def test_one_lasting_person_per_account(spark, folder):
     ]
 
 
+def test_only_tables_of_persons_look_for_lasting_persons(spark, folder, monkeypatch):
+    seen = {}
+    for module, name in ((CJ.D, "staging_rows"), (L, "load_notes"), (L, "load_addresses"), (L, "load_note_links")):
+        def watched(docs, *args, name=name, run=getattr(module, name)):
+            seen[name] = L.PERSON in docs.columns
+            return run(docs, *args)
+
+        monkeypatch.setattr(module, name, watched)
+    A.load_by_account(spark, folder)
+    assert seen == {"staging_rows": False, "load_notes": False, "load_addresses": False, "load_note_links": True}
+
+
 def test_erasing_an_account_keeps_what_others_share(spark, folder):
     erased = {r["table_name"]: (r["rows_before"], r["rows_erased"], r["rows_left"]) for r in A.erase_account(spark, folder).collect()}
     assert erased == {
